@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import ensure_checkpoint_dir
+
 
 def position(order: list[Column], partition: list[str] | None = None) -> Column:
     """1-based row_number over the given order, within ``partition``."""
@@ -22,23 +24,45 @@ def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return ranked.withColumn("position", position(order))
 
 
-def ranked(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a global 1-based position by ``order`` without a single-task window.
+def ranked(
+    df: DataFrame, order: list[Column], partition: list[str] | None = None, name: str = "position"
+) -> DataFrame:
+    """Add a 1-based position by ``order`` (within ``partition``) without a hot task.
 
-    Rows are range-partitioned on the sort key, numbered inside each range,
-    and shifted by the row counts of all earlier ranges (one small row per
-    range, broadcast back). ``order`` must be a strict total order, so end it
-    with a unique column.
+    A plain ``row_number`` window puts a whole group, or for a global order
+    the whole table, into one task. Here rows are range-partitioned on
+    (partition keys, sort key), numbered inside each range, and shifted by the
+    row counts of the same group in all earlier ranges. A group holding a
+    third of the table is thus spread over many ranges. ``order`` must be a
+    strict total order, so end it with a unique column. NULL group keys form
+    one group. Needs the session's checkpoint folder.
     """
+    keys = list(partition or [])
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    ranged = df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    # Range bounds come from a sample of the input, whose order is not fixed
+    # after a shuffle; the numbered rows are checkpointed once so that the
+    # sizes and the rows they shift come from the same evaluation.
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order))
+    ).checkpoint(eager=True)
+    sizes = local.groupBy("_range", *keys).agg(F.max("_local").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_range").alias("_o_range"),
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    if not keys:
+        # One row per range: a size bounded by the partition count.
+        offsets = F.broadcast(offsets)
+    cond = [local["_range"] == offsets["_o_range"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
     return (
-        local.join(F.broadcast(offsets), "_range")
+        local.join(offsets, cond)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_range", "_local", "_offset")
+        .drop("_range", "_local", "_offset", "_o_range", *[f"_o_{k}" for k in keys])
     )
