@@ -66,3 +66,33 @@ def ranked(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_range", "_local", "_offset", "_o_range", *[f"_o_{k}" for k in keys])
     )
+
+
+def exclusive_running_sums(
+    df: DataFrame, key: str, order: str, values: dict[str, Column], bucket_width: int = 1 << 14
+) -> DataFrame:
+    """Per ``key``, the sum of each value over all earlier rows by ``order`` (exclusive).
+
+    A plain window would put every row of a key into one task, and a hot key
+    (one product on a sixth of all cart lines) would stall. Rows are cut into
+    buckets of ``bucket_width`` consecutive ``order`` values: bucket totals are
+    summed per key (partial aggregation), prefixed over the few buckets of
+    each key, and added to running sums inside each (key, bucket), whose size
+    is bounded by the width. ``order`` must be an integral column, unique
+    within a key.
+    """
+    b = F.floor(F.col(order) / F.lit(bucket_width)).alias("_bucket")
+    staged = df.withColumn("_bucket", b)
+    totals = staged.groupBy(key, "_bucket").agg(*[F.sum(c).alias(f"_t_{n}") for n, c in values.items()])
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values]
+    )
+    inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.select(
+        "*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_l_{n}") for n, c in values.items()]
+    )
+    out = local.join(offsets, [key, "_bucket"])
+    return out.select(
+        *[c for c in df.columns], *[(F.col(f"_o_{n}") + F.col(f"_l_{n}")).alias(n) for n in values]
+    )
