@@ -245,3 +245,10 @@ FROM shop_orders
 ORDER BY created_at DESC NULLS LAST, id DESC
 LIMIT 10
 """
+
+
+STREAM_DAILY_SALES_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(total) AS DECIMAL(20,2)) AS sales
+FROM shop_orders WHERE status IS DISTINCT FROM 'cancelled' GROUP BY 1
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import reports
+from cartwheel.operators import couriers, reports
+from cartwheel.sinks import Publication
 from cartwheel.sources.tables import load_table
 
 AS_OF = "2026-08-24"
@@ -47,3 +48,28 @@ def run_packer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_recent_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return reports.recent_orders(load_table(spark, root, "shop_orders"), n)
+
+
+def run_end_of_day_reports(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Compute the day's reports and publish each under a folder named for ``as_of``.
+
+    The run is committed as a whole; a rerun for the same day becomes the
+    newest committed run of that folder, so readers never see two runs mixed.
+    """
+    orders = load_table(spark, root, "shop_orders")
+    staff = load_table(spark, root, "staff_users")
+    outputs = {
+        "daily_sales": reports.daily_sales(orders, as_of),
+        "dashboard_stats": reports.dashboard_stats(
+            orders, load_table(spark, root, "customers"), load_table(spark, root, "products"), as_of
+        ),
+        "order_status_counts": reports.order_status_counts(orders),
+        "slot_bookings": reports.slot_bookings(load_table(spark, root, "delivery_slots"), orders, as_of),
+        "courier_earnings": couriers.courier_earnings(orders, staff, as_of),
+    }
+    pub = Publication(spark, "end_of_day_reports", partition=f"as_of={as_of}")
+    for name, df in outputs.items():
+        pub.write(name, df)
+    pub.commit()
+    rows = [(name, pub.outputs[name]) for name in outputs]
+    return spark.createDataFrame(rows, "report string, rows bigint")
