@@ -251,24 +251,20 @@ LEAST_LOADED_COURIER_SQL = COURIER_LOAD_SQL.replace(
 ) + "\nORDER BY active_orders, s.created_at NULLS LAST, s.id LIMIT 1"
 
 
-def assign_couriers(orders: DataFrame, staff: DataFrame) -> DataFrame:
-    """Greedy least-loaded assignment of every pool order, without a sequential loop.
-
-    A courier with load ``l`` offers places at levels l, l+1, ...; giving
-    each order in turn to the least-loaded courier (ties: created_at, id) is
-    the same as sorting all places by (level, created_at, id) and handing the
-    i-th order the i-th place. Only levels below
-    ``H = min_j ceil((n + sum of the j smallest loads) / j)`` can be reached by
-    ``n`` orders, so each courier explodes at most ``H - l`` places and the
-    total is about ``n`` plus the number of couriers.
+def greedy_assignment(turns: DataFrame, order: list[Column], load: DataFrame) -> DataFrame:
+    """Give each row of ``turns``, in ``order``, to the least-loaded courier at that moment.
+
+    ``load`` has (courier_id, _c_created, _load). A courier with load ``l``
+    offers places at levels l, l+1, ...; handing each turn in order to the
+    least-loaded courier (ties: created_at, id) is the same as sorting all
+    places by (level, created_at, id) and giving the i-th turn the i-th place.
+    Only levels below ``H = min_j ceil((n + sum of the j smallest loads) / j)``
+    can be reached by ``n`` turns, so each courier explodes at most ``H - l``
+    places, about ``n`` plus the number of couriers in total. Returns the
+    turns with ``courier_id`` (NULL when there is no courier) and ``position``.
     """
-    pool = orders.filter(in_pool()).select(F.col("id").alias("order_id"), "created_at")
-    turn = ranked(pool, [F.col("created_at").asc_nulls_last(), F.col("order_id").asc()], name="position")
-    n = pool.agg(F.count(F.lit(1))).scalar()
-
-    load = courier_load(staff, orders).select(
-        F.col("id").alias("courier_id"), F.col("created_at").alias("_c_created"), F.col("active_orders").alias("_load")
-    )
+    numbered = ranked(turns, order, name="position")
+    n = turns.agg(F.count(F.lit(1))).scalar()
     # Couriers are a small dimension: one ordered window over them is cheap.
     by_load = Window.orderBy("_load", "_c_created", "courier_id")
     bound = load.select(
@@ -279,4 +275,19 @@ def assign_couriers(orders: DataFrame, staff: DataFrame) -> DataFrame:
     )
     slot = ranked(places, [F.col("_level").asc(), F.col("_c_created").asc_nulls_last(), F.col("courier_id").asc()])
     slot = slot.select(F.col("position").alias("_slot"), "courier_id")
-    return turn.join(slot, turn["position"] == slot["_slot"], "left").select("order_id", "courier_id", "position")
+    return numbered.join(slot, numbered["position"] == slot["_slot"], "left").drop("_slot")
+
+
+def starting_loads(staff: DataFrame, orders: DataFrame) -> DataFrame:
+    return courier_load(staff, orders).select(
+        F.col("id").alias("courier_id"), F.col("created_at").alias("_c_created"), F.col("active_orders").alias("_load")
+    )
+
+
+def assign_couriers(orders: DataFrame, staff: DataFrame) -> DataFrame:
+    """Greedy least-loaded assignment of every pool order, oldest first, without a sequential loop."""
+    pool = orders.filter(in_pool()).select(F.col("id").alias("order_id"), "created_at")
+    out = greedy_assignment(
+        pool, [F.col("created_at").asc_nulls_last(), F.col("order_id").asc()], starting_loads(staff, orders)
+    )
+    return out.select("order_id", "courier_id", "position")
