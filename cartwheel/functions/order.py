@@ -69,7 +69,12 @@ def ranked(
 
 
 def exclusive_running_sums(
-    df: DataFrame, key: str, order: str, values: dict[str, Column], bucket_width: int = 1 << 14
+    df: DataFrame,
+    key: str | list[str],
+    order: str,
+    values: dict[str, Column],
+    bucket_width: int = 1 << 14,
+    how: str = "sum",
 ) -> DataFrame:
     """Per ``key``, the sum of each value over all earlier rows by ``order`` (exclusive).
 
@@ -79,20 +84,28 @@ def exclusive_running_sums(
     summed per key (partial aggregation), prefixed over the few buckets of
     each key, and added to running sums inside each (key, bucket), whose size
     is bounded by the width. ``order`` must be an integral column, unique
-    within a key.
+    within a key. ``how="max"`` gives running maxima instead of sums (NULL
+    when no earlier row has a value).
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    agg = F.sum if how == "sum" else F.max
+    zero = F.lit(0) if how == "sum" else F.lit(None)
+
+    def combine(a: Column, b: Column) -> Column:
+        return a + b if how == "sum" else F.greatest(a, b)
+
     b = F.floor(F.col(order) / F.lit(bucket_width)).alias("_bucket")
     staged = df.withColumn("_bucket", b)
-    totals = staged.groupBy(key, "_bucket").agg(*[F.sum(c).alias(f"_t_{n}") for n, c in values.items()])
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = staged.groupBy(*keys, "_bucket").agg(*[agg(c).alias(f"_t_{n}") for n, c in values.items()])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values]
+        *keys, "_bucket", *[F.coalesce(agg(f"_t_{n}").over(before), zero).alias(f"_o_{n}") for n in values]
     )
-    inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = staged.select(
-        "*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_l_{n}") for n, c in values.items()]
+        "*", *[F.coalesce(agg(c).over(inside), zero).alias(f"_l_{n}") for n, c in values.items()]
     )
-    out = local.join(offsets, [key, "_bucket"])
+    out = local.join(offsets, [*keys, "_bucket"])
     return out.select(
-        *[c for c in df.columns], *[(F.col(f"_o_{n}") + F.col(f"_l_{n}")).alias(n) for n in values]
+        *[c for c in df.columns], *[combine(F.col(f"_o_{n}"), F.col(f"_l_{n}")).alias(n) for n in values]
     )

@@ -127,3 +127,41 @@ def test_running_sums_equal_a_plain_window(spark):
         want[(k, seq)] = total.get(k, 0)
         total[k] = total.get(k, 0) + x
     assert {(r.k, r.seq): r.s for r in got.collect()} == want
+
+
+def test_stock_reconciliation_equals_the_interleaved_model(spark, sf_dir):
+    from cartwheel.operators import inventory
+    from cartwheel.sources.feed import requests
+    from cartwheel.sources.tables import load_table
+
+    i = jobs.load_checkout(spark, sf_dir)
+    priced = checkout.price_carts(i.carts, i.addresses, i.slots, i.products, i.coupons)
+    passed = {r.seq for r in priced.filter(F.col("reason").isNull()).collect()}
+    lines = checkout.cart_lines(i.carts).filter(F.col("seq").isin(list(passed))).collect()
+    adj, _ = inventory.stock_adjustments(
+        requests(load_table(spark, sf_dir, "api_requests"), "stock_adjust"), i.products
+    )
+    events = {}
+    for r in lines:
+        events.setdefault(r.seq, ("cart", []))[1].append((r.product_id, r.quantity))
+    for r in adj.collect():
+        events[r.seq] = ("adjust", (r.product_id, r.new_stock))
+    stock = {r.id: r.stock for r in i.products.collect()}
+    for seq in sorted(events):
+        kind, what = events[seq]
+        if kind == "adjust":
+            stock[what[0]] = what[1]
+        elif all(q <= stock[p] for p, q in what):
+            for p, q in what:
+                stock[p] -= q
+    got = {r.product_id: r.final_stock for r in jobs.run_stock_reconciliation(spark, sf_dir).collect()}
+    assert got == stock
+
+
+def test_checkout_batch_places_every_accepted_cart_once(spark, sf_dir):
+    out = jobs.run_checkout_batch(spark, sf_dir)
+    placed = out.filter(F.col("order_id").isNotNull())
+    assert placed.count() == placed.select("order_id").distinct().count() > 0
+    assert out.filter(F.col("order_id").isNull() & F.col("reason").isNull()).count() == 0
+    numbers = sorted(int(r.order_id[3:]) for r in placed.collect())
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
