@@ -99,3 +99,31 @@ def test_order_state_stream_restarts_and_equals_the_batch_replay(spark, sf_dir,
 
     assert key(last) == key(states)
     assert streamed.select("batch").distinct().count() == 4
+
+
+def test_checkout_stream_restarts_and_places_the_same_carts_as_the_batch_job(spark, sf_dir, tmp_path):
+    from cartwheel.plans import checkout as checkout_jobs
+    from cartwheel.plans.streams import CHECKOUT_TABLES
+    from cartwheel.streaming.checkout import stream_checkout
+
+    feed = load_table(spark, sf_dir, "api_requests").filter(F.col("kind") == "checkout")
+    bounds = [int(b) for b in feed.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)]
+    edges = [-1, *bounds, 1 << 62]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    tables = {name: load_table(spark, sf_dir, name) for name in CHECKOUT_TABLES}
+    for k in range(3):
+        folder = str(tmp_path / f"part{k}")
+        feed.filter((F.col("seq") > edges[k]) & (F.col("seq") <= edges[k + 1])).coalesce(1).write.parquet(folder)
+        (f,) = glob.glob(os.path.join(folder, "*.parquet"))
+        target = os.path.join(src, f"part{k}.parquet")
+        shutil.copy(f, target)
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+        streamed = stream_checkout(spark, src, out, tables, max_files=1)
+    batch = checkout_jobs.run_checkout_batch(spark, sf_dir)
+
+    def placed(df):
+        return {r.seq: (r.order_id, r.total) for r in df.filter(F.col("order_id").isNotNull()).collect()}
+
+    assert placed(streamed) == placed(batch)
+    assert streamed.count() == streamed.select("seq").distinct().count() == batch.count()
