@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import inventory
+from cartwheel.operators.products import apply_product_saves
 from cartwheel.sinks import Publication
 from cartwheel.sources.feed import requests
 from cartwheel.sources.tables import load_table
@@ -34,3 +35,14 @@ def run_inventory_ledger(spark: SparkSession, root: str, product_id: str | None
 def run_apply_stock_moves(spark: SparkSession, root: str) -> DataFrame:
     feed = load_table(spark, root, "api_requests")
     return inventory.apply_stock_moves(load_table(spark, root, "products"), requests(feed, "stock_move"))
+
+
+def run_apply_product_saves(spark: SparkSession, root: str) -> DataFrame:
+    """Apply admin product saves; publish the products snapshot and rejects; return the new catalog."""
+    feed = load_table(spark, root, "api_requests")
+    products, rejects = apply_product_saves(load_table(spark, root, "products"), requests(feed, "product_save"))
+    pub = Publication(spark, "apply_product_saves")
+    path = pub.write("products", products)
+    pub.write("rejects", rejects)
+    pub.commit()
+    return spark.read.parquet(path)
