@@ -27,17 +27,31 @@ def run_check_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_nightly_quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """All checks in one job; quarantine offending rows tagged with their rules, publish the clean rest."""
+    """All checks in one job; quarantine offending rows tagged with their rules, publish the clean rest.
+
+    Each table is written once, partitioned by ``quarantined``: the ``true``
+    folder is the quarantine (rows unchanged, plus ``_table`` and ``_rule``),
+    the ``false`` folder the clean remainder.
+    """
     tables = _tables(spark, root)
     counts = quality.violation_counts(
         quality.check_rows(tables), quality.check_keys(tables), quality.check_references(tables)
     )
     pub = Publication(spark, "nightly_quality_audit")
     for name in tables:
-        tagged = quality.tag_rows(tables, name).checkpoint(eager=True)
-        bad = F.size("_rules") > 0
-        pub.write(f"quarantine/{name}", tagged.filter(bad).select(F.lit(name).alias("_table"), *tables[name].columns, F.col("_rules").alias("_rule")))
-        pub.write(f"clean/{name}", tagged.filter(~bad).drop("_rules"))
+        tagged = quality.tag_rows(tables, name)
+        # One pass per table: offending rows land under quarantined=true with
+        # their rules, the clean remainder under quarantined=false.
+        pub.write(
+            f"rows/{name}",
+            tagged.select(
+                *tables[name].columns,
+                F.lit(name).alias("_table"),
+                F.col("_rules").alias("_rule"),
+                (F.size("_rules") > 0).alias("quarantined"),
+            ),
+            partition_by=["quarantined"],
+        )
     path = pub.write("violations", counts)
     pub.commit()
     return spark.read.parquet(path)

@@ -100,16 +100,21 @@ def check_schema(found: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: expected {want}; missing {missing}, unexpected {extra}")
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Typed scan of one store table.
 
     With ``strict`` the file footer is compared with the declared schema
     first (a metadata read), so a renamed or retyped column fails loudly
-    instead of turning into NULLs.
+    instead of turning into NULLs. Snapshot folders are immutable, so a
+    path that passed once in this process is not checked again.
     """
     path = table_path(root, name)
-    if strict:
+    if strict and (path, name) not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, name)
+        _CHECKED.add((path, name))
     return spark.read.schema(schema(name)).parquet(path)
 
 

@@ -74,3 +74,15 @@ def test_customer_value_counts_cancelled_but_does_not_spend_it(spark):
     assert (got["c1"].total_orders, got["c1"].total_spent) == (3, Decimal("1093.00"))
     assert (got["c2"].total_orders, got["c2"].total_spent, got["c2"].blocked) == (0, Decimal("0.00"), True)
     assert sorted(r.position for r in got.values()) == [1, 2]
+
+
+def test_a_snapshot_with_a_changed_column_fails_the_read(spark, tmp_path):
+    from cartwheel.sources.tables import SchemaMismatch, load_table
+
+    # A made-up brands file whose logo column was renamed.
+    spark.createDataFrame(
+        [("b1", "Acme", None, None, "active", None, None)],
+        "id string, name string, icon string, description string, status string, created_at timestamp, updated_at timestamp",
+    ).write.parquet(str(tmp_path / "brands.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, str(tmp_path), "brands")
