@@ -100,7 +100,7 @@ def _round(parsed: DataFrame, products: DataFrame, state: DataFrame) -> DataFram
         F.col("r.seq").alias("seq")
     )
     must_wait = same_sku.unionByName(releasing).unionByName(unborn).distinct().withColumn("_wait", F.lit(True))
-    judged = (
+    decided_now = (
         waiting.join(born, "product_id", "left")
         .join(blocked, "seq", "left")
         .join(must_wait, "seq", "left")
@@ -113,7 +113,7 @@ def _round(parsed: DataFrame, products: DataFrame, state: DataFrame) -> DataFram
             .alias("_new"),
         )
     )
-    return state.join(judged, "seq", "left").select("seq", F.coalesce("_new", "state").alias("state"))
+    return state.join(decided_now, "seq", "left").select("seq", F.coalesce("_new", "state").alias("state"))
 
 
 def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
