@@ -168,3 +168,28 @@ def test_assignment_without_couriers_keeps_orders_in_the_pool(spark):
     orders, staff = _orders_and_staff(spark, {"a": 0}, 3)
     got = couriers.assign_couriers(orders, staff.filter(F.lit(False))).orderBy("position").collect()
     assert [(r.position, r.courier_id) for r in got] == [(1, None), (2, None), (3, None)]
+
+
+def test_codes_are_independent_across_quiet_gaps(spark):
+    t0 = dt.datetime(2026, 8, 26, 9, 0, tzinfo=dt.timezone.utc)
+    m = "6000000002"
+
+    def ev(seq, minutes, kind, **body):
+        return (seq, t0 + dt.timedelta(minutes=minutes), kind, None, None, None, json.dumps({"mobile": m, "purpose": "login", **body}))
+
+    rows = [
+        ev(1, 0, "otp_issue", code="111111"),
+        ev(2, 9, "otp_verify", otp="111111"),
+        ev(3, 40, "otp_issue", code="333333"),
+        ev(4, 45, "otp_verify", otp="111111"),
+        ev(5, 46, "otp_verify", otp="333333"),
+        # A late arrival: issued before seq 4 in time but with a higher seq.
+        ev(6, 44, "otp_issue", code="666666"),
+        ev(7, 47, "otp_verify", otp="666666"),
+    ]
+    feed = requests(spark.createDataFrame(rows, FEED), ["otp_issue", "otp_verify"])
+    episodes = {r.seq: r.episode for r in people.otp_episodes(people.otp_events(feed)).collect()}
+    assert episodes[1] == episodes[2] != episodes[3] == episodes[4] == episodes[6]
+    got = {r.seq: (r.code_seq, r.valid) for r in people.login_code_audit(feed).collect()}
+    want = {s: (v[1], v[2]) for s, v in login_model(sorted(feed.collect(), key=lambda r: r.seq)).items()}
+    assert got == want == {2: (1, True), 4: (3, False), 5: (3, True), 7: (6, True)}
