@@ -7,9 +7,7 @@ subfolder of the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,11 +68,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job``.
-
-    It lies under ``cartwheel.workspace`` when set, else under the checkpoint
-    folder. Every run gets its own subfolder, so two runs never mix files.
-    """
-    root = spark.conf.get(WORKSPACE_CONF, None) or os.path.join(ensure_checkpoint_dir(spark), "cartwheel")
-    return os.path.join(root, job, uuid.uuid4().hex)

@@ -22,8 +22,17 @@ MANIFEST = "_manifest"
 
 
 def output_root(spark: SparkSession) -> str:
-    """``cartwheel.workspace`` when set, else a folder under the shared checkpoint folder."""
-    return spark.conf.get(WORKSPACE_CONF, None) or os.path.join(ensure_checkpoint_dir(spark), "cartwheel")
+    """``cartwheel.workspace`` when set, else ``cartwheel`` under the configured checkpoint folder.
+
+    The configured folder is used rather than the per-session subfolder Spark
+    creates inside it, so runs of different sessions share one root and the
+    newest committed run is found across sessions.
+    """
+    configured = spark.conf.get(WORKSPACE_CONF, None)
+    if configured:
+        return configured
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join(base or ensure_checkpoint_dir(spark), "cartwheel")
 
 
 class Publication:

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartwheel.session import ensure_checkpoint_dir
+
 # Column lists of the twelve store tables, in file order.
 TABLE_DDL: dict[str, str] = {
     "categories": "id string, name string, slug string, image string, sort_order int, status string, "
@@ -111,6 +113,8 @@ def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     instead of turning into NULLs. Snapshot folders are immutable, so a
     path that passed once in this process is not checked again.
     """
+    # Jobs checkpoint their intermediate results; make sure the session names a folder.
+    ensure_checkpoint_dir(spark)
     path = table_path(root, name)
     if strict and (path, name) not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, name)
