@@ -7,9 +7,10 @@ rest with the same rules as the batch replay, and commits the touched
 orders' before and after rows, log rows and rejects under its batch id. A
 batch replayed after a restart finds its id committed and does nothing.
 
-The ledger holds one delta per touched order per batch; reading the latest
-state scans all deltas, so a long-running deployment compacts them into a
-new snapshot periodically.
+The ledger holds one delta per touched order per batch. Every
+``compact_every`` batches the batch also commits a *base*: the latest state
+of every order touched so far. A batch reads the newest base and only the
+deltas after it, so the work per batch stays bounded as the stream runs.
 """
 
 from __future__ import annotations
@@ -26,21 +27,37 @@ from cartwheel.streaming.snapshots import BatchLedger
 
 
 class OrderStateStream:
-    def __init__(self, spark: SparkSession, orders: DataFrame, items: DataFrame, staff: DataFrame, out: str):
+    def __init__(
+        self, spark: SparkSession, orders: DataFrame, items: DataFrame, staff: DataFrame, out: str, compact_every: int = 8
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.orders = orders
         self.items = items
         self.staff = staff
         self.ledger = BatchLedger(spark, os.path.join(out, "ledger"))
 
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """(order_id, after, seen_seq, _batch): the newest committed state of every touched order."""
+        base_at = self.ledger.last_with("base", before)
+        parts = []
+        if base_at is not None:
+            parts.append(self.ledger.read("base", before=base_at + 1, since=base_at))
+        deltas = self.ledger.read("state", before, since=None if base_at is None else base_at + 1)
+        if deltas is not None:
+            parts.append(deltas.select("order_id", "after", "seen_seq", "_batch"))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.groupBy("order_id").agg(
+            F.max_by("after", "_batch").alias("after"), F.max("seen_seq").alias("seen_seq"), F.max("_batch").alias("_batch")
+        )
+
     def current(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """(orders with the latest committed state applied, per-order highest seen seq)."""
-        deltas = self.ledger.read("state", before)
-        if deltas is None:
+        latest = self.latest(before)
+        if latest is None:
             return self.orders, None
-        latest = deltas.groupBy("order_id").agg(
-            F.max_by("after", "_batch").alias("after"), F.max("seen_seq").alias("seen_seq")
-        )
         return replay.apply_states(self.orders, latest), latest.select("order_id", "seen_seq")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,10 +84,15 @@ class OrderStateStream:
             "order_id", "before", "after", "applied",
             F.greatest(F.coalesce("seen_seq", F.lit(-1)), "_batch_max").alias("seen_seq"),
         )
-        self.ledger.write(
-            batch_id,
-            {"state": delta, "log": log, "rejects": rejects if late is None else rejects.unionByName(late)},
-        )
+        outputs = {"state": delta, "log": log, "rejects": rejects if late is None else rejects.unionByName(late)}
+        if (batch_id + 1) % self.compact_every == 0:
+            previous = self.latest(before=batch_id)
+            now = delta.select("order_id", "after", "seen_seq", F.lit(batch_id).cast("bigint").alias("_batch"))
+            merged = now if previous is None else previous.unionByName(now)
+            outputs["base"] = merged.groupBy("order_id").agg(
+                F.max_by("after", "_batch").alias("after"), F.max("seen_seq").alias("seen_seq")
+            )
+        self.ledger.write(batch_id, outputs)
 
 
 def stream_order_state(
@@ -82,12 +104,13 @@ def stream_order_state(
     staff: DataFrame,
     glob: str = "*.parquet",
     max_files: int | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Run (or resume) the command stream; return every committed before/after row."""
     reader = spark.readStream.schema(schema("api_requests")).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    job = OrderStateStream(spark, orders, items, staff, out)
+    job = OrderStateStream(spark, orders, items, staff, out, compact_every)
     (
         reader.parquet(source)
         .writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))

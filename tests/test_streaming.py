@@ -88,8 +88,8 @@ def test_order_state_stream_restarts_and_equals_the_batch_replay(spark, sf_dir,
         # Files are picked up in modification-time order; make that the seq order.
         os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
         if k == 1:
-            stream_order_state(spark, src, out, orders, items, staff, max_files=1)
-    streamed = stream_order_state(spark, src, out, orders, items, staff, max_files=1)
+            stream_order_state(spark, src, out, orders, items, staff, max_files=1, compact_every=2)
+    streamed = stream_order_state(spark, src, out, orders, items, staff, max_files=1, compact_every=2)
     last = streamed.groupBy("order_id").agg(F.max_by("after", "batch").alias("after"))
     commands = replay.order_commands(requests(feed, replay.ORDER_COMMAND_KINDS), items)
     states, _, _ = replay.replay(orders, commands, staff)
