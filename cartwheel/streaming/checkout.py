@@ -9,6 +9,10 @@ earlier batch (a redelivered copy) is skipped.
 Pricing checks each line against the stock at the start of the batch, where
 the batch job checks the snapshot; a cart that fails for stock is rejected
 with 'out_of_stock' either way.
+
+Every ``compact_every`` batches the batch also commits a base: the latest
+stock and coupon values, the highest order id and every decided seq, so a
+batch reads the newest base and only the outputs of later batches.
 """
 
 from __future__ import annotations
@@ -32,16 +36,36 @@ def _replace(table: DataFrame, latest: DataFrame | None, column: str) -> DataFra
 
 
 class CheckoutStream:
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], out: str):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], out: str, compact_every: int = 8):
         self.spark = spark
         self.t = tables
+        self.compact_every = compact_every
         self.ledger = BatchLedger(spark, os.path.join(out, "ledger"))
 
-    def _latest(self, kind: str, before: int) -> DataFrame | None:
-        changes = self.ledger.read("changes", before)
+    def _since_base(self, name: str, base: str, before: int) -> DataFrame | None:
+        """The newest base output ``base`` plus every later batch's ``name`` output."""
+        at = self.ledger.last_with(base, before)
+        parts = []
+        if at is not None:
+            parts.append(self.ledger.read(base, before=at + 1, since=at))
+        later = self.ledger.read(name, before, since=None if at is None else at + 1)
+        if later is not None:
+            parts.append(later)
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+    def _values(self, before: int) -> DataFrame | None:
+        changes = self._since_base("changes", "base_changes", before)
         if changes is None:
             return None
-        return changes.filter(F.col("kind") == kind).groupBy("id").agg(F.max_by("after", "_batch").alias("value"))
+        return changes.groupBy("kind", "id").agg(F.max_by("after", "_batch").alias("after"))
+
+    def _latest(self, kind: str, before: int) -> DataFrame | None:
+        values = self._values(before)
+        if values is None:
+            return None
+        return values.filter(F.col("kind") == kind).select("id", F.col("after").alias("value"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.done(batch_id):
@@ -49,11 +73,11 @@ class CheckoutStream:
         t = self.t
         products = _replace(t["products"], self._latest("product", batch_id), "stock").checkpoint(eager=True)
         coupons = _replace(t["coupons"], self._latest("coupon", batch_id), "used_count").checkpoint(eager=True)
-        placed_before = self.ledger.read("orders", batch_id)
+        placed_before = self._since_base("orders", "base_orders", batch_id)
         orders = t["shop_orders"].select("id")
         if placed_before is not None:
             orders = orders.unionByName(placed_before.select("id"))
-        outcomes = self.ledger.read("outcome", batch_id)
+        outcomes = self._since_base("outcome", "base_seen", batch_id)
         reqs = batch.filter(F.col("kind") == "checkout").dropDuplicates(["seq"])
         if outcomes is not None:
             reqs = reqs.join(outcomes.select("seq"), "seq", "left_anti")
@@ -67,16 +91,33 @@ class CheckoutStream:
         outcome = priced.select("seq", "reason").join(
             accepted.select("seq", F.col("reason").alias("_admit")), "seq", "left"
         ).join(placed.select("seq", F.col("id").alias("order_id"), "total"), "seq", "left")
-        self.ledger.write(
-            batch_id,
-            {
-                "orders": placed,
-                "order_items": checkout.placed_lines(placed, carts, products, t["order_items"]),
-                "payments": checkout.placed_payments(placed),
-                "changes": changes,
-                "outcome": outcome.select("seq", F.coalesce("reason", "_admit").alias("reason"), "order_id", "total"),
-            },
-        )
+        outputs = {
+            "orders": placed,
+            "order_items": checkout.placed_lines(placed, carts, products, t["order_items"]),
+            "payments": checkout.placed_payments(placed),
+            "changes": changes,
+            "outcome": outcome.select("seq", F.coalesce("reason", "_admit").alias("reason"), "order_id", "total"),
+        }
+        if (batch_id + 1) % self.compact_every == 0:
+            now = F.lit(batch_id).cast("bigint").alias("_batch")
+            values = self._values(batch_id)
+            fresh = changes.select("kind", "id", "after", now)
+            merged = fresh if values is None else values.select("kind", "id", "after", F.lit(-1).cast("bigint").alias("_batch")).unionByName(fresh)
+            outputs["base_changes"] = merged.groupBy("kind", "id").agg(F.max_by("after", "_batch").alias("after"))
+            ids = orders.unionByName(placed.select("id"))
+            outputs["base_orders"] = checkout_next_id(ids)
+            seen = outcome.select("seq")
+            outputs["base_seen"] = seen if outcomes is None else outcomes.select("seq").unionByName(seen)
+        self.ledger.write(batch_id, outputs)
+
+
+def checkout_next_id(ids: DataFrame) -> DataFrame:
+    """One row holding the highest numeric order id among ``ids`` (enough to number the next orders)."""
+    digits = F.regexp_extract("id", rf"^{checkout.ORDER_PREFIX}(\d+)$", 1)
+    top = ids.select(F.when(digits != "", digits.try_cast("decimal(38,0)")).alias("_n")).agg(F.max("_n").alias("_n"))
+    return top.filter(F.col("_n").isNotNull()).select(
+        F.concat(F.lit(checkout.ORDER_PREFIX), F.col("_n").cast("string")).alias("id")
+    )
 
 
 def stream_checkout(
@@ -86,12 +127,13 @@ def stream_checkout(
     tables: dict[str, DataFrame],
     glob: str = "*.parquet",
     max_files: int | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Run (or resume) the checkout stream; return the outcome of every cart decided so far."""
     reader = spark.readStream.schema(schema("api_requests")).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    job = CheckoutStream(spark, tables, out)
+    job = CheckoutStream(spark, tables, out, compact_every)
     (
         reader.parquet(source)
         .writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))

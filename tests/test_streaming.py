@@ -119,7 +119,7 @@ def test_checkout_stream_restarts_and_places_the_same_carts_as_the_batch_job(spa
         target = os.path.join(src, f"part{k}.parquet")
         shutil.copy(f, target)
         os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
-        streamed = stream_checkout(spark, src, out, tables, max_files=1)
+        streamed = stream_checkout(spark, src, out, tables, max_files=1, compact_every=2)
     batch = checkout_jobs.run_checkout_batch(spark, sf_dir)
 
     def placed(df):
