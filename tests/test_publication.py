@@ -41,3 +41,29 @@ def test_end_of_day_reports_publish_every_report_under_the_day(spark, sf_dir, tm
         assert len(runs) == 2
     finally:
         spark.conf.unset("cartwheel.workspace")
+
+
+def test_exported_documents_are_camel_case_with_explicit_nulls(spark, sf_dir, tmp_path):
+    import glob
+    import json
+
+    from cartwheel.plans.ingest import run_export_order_documents
+
+    spark.conf.set("cartwheel.workspace", str(tmp_path))
+    try:
+        counts = {r.order_id: (r.item_count, r.log_count) for r in run_export_order_documents(spark, sf_dir).collect()}
+        folder = latest_run(spark, "export_order_documents")
+        docs = [json.loads(line) for f in glob.glob(os.path.join(folder, "documents", "*.json")) for line in open(f)]
+    finally:
+        spark.conf.unset("cartwheel.workspace")
+    assert len(docs) == len(counts)
+    doc = next(d for d in docs if d["items"] and d["log"])
+    assert {"customerId", "assignedPackerId", "deliveryOtp", "createdAt"} <= set(doc)
+    assert doc["assignedPackerId"] is None
+    assert doc["createdAt"].endswith("Z") and "T" in doc["createdAt"]
+    assert [i["id"] for i in doc["items"]] == sorted(i["id"] for i in doc["items"])
+    assert [(r["createdAt"], r["id"]) for r in doc["log"]] == sorted((r["createdAt"], r["id"]) for r in doc["log"])
+    assert {"orderId", "pickedQty"} <= set(doc["items"][0])
+    raw = open(glob.glob(os.path.join(folder, "documents", "*.json"))[0]).readline()
+    assert '"total":' in raw and "null" in raw
+    assert all((len(d["items"]), len(d["log"])) == counts[d["id"]] for d in docs)
