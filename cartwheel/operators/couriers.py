@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions import json as J
 from cartwheel.functions.order import ranked
 from cartwheel.functions.time import day_start
 from cartwheel.operators.reports import not_cancelled

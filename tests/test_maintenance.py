@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from cartwheel.operators import maintenance
 from cartwheel.sources.tables import schema
