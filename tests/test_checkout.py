@@ -165,3 +165,23 @@ def test_checkout_batch_places_every_accepted_cart_once(spark, sf_dir):
     assert out.filter(F.col("order_id").isNull() & F.col("reason").isNull()).count() == 0
     numbers = sorted(int(r.order_id[3:]) for r in placed.collect())
     assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+
+
+def test_distributed_positions_equal_a_plain_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from cartwheel.functions.order import ranked
+
+    rng = random.Random(5)
+    # Made-up rows: key "hot" holds most of them, a few NULL keys form their own group.
+    rows = [(("hot" if rng.random() < 0.7 else rng.choice(["a", "b", None])), rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, x int, id int")
+    order = [F.col("x").desc(), F.col("id").asc()]
+    got = {r.id: r.position for r in ranked(df, order, ["k"]).collect()}
+    want = {
+        r.id: r.p
+        for r in df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()
+    }
+    assert got == want
+    overall = {r.id: r.position for r in ranked(df, order).collect()}
+    assert sorted(overall.values()) == list(range(1, 3001))
