@@ -76,11 +76,13 @@ class TestSuffixes:
         many = np.maximum(high - low, 0)
         window = np.repeat(np.arange(len(many)), many)
         hit = array[np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+        if not len(hit):
+            return words.counts, found
         # Windows that continue each other in both text and item are one longer match.
         doc, item, p, q = owner[hit], self.item[window], start[hit], self.at[window]
         order = np.lexsort((p, p - q, item, doc))
         doc, item, p, q, width = doc[order], item[order], p[order], q[order], self.width[window][order]
-        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (p[1:] != p[:-1] + 1) | (q[1:] != q[:-1] + 1)]) if len(doc) else []
+        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (p[1:] != p[:-1] + 1) | (q[1:] != q[:-1] + 1)])
         for a, b in zip(new, [*new[1:], len(doc)], strict=True):
             found[doc[a]].append((self.names[item[a]], int(p[a] - words.first[doc[a]]), int(b - a - 1 + width[a])))
         return words.counts, found

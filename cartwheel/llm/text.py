@@ -70,6 +70,9 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
+powers = _Powers.upto
+
+
 @dataclass
 class Words:
     """Words of several texts. Text i has the words first[i] to first[i + 1]."""
