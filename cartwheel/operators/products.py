@@ -33,7 +33,6 @@ DEFAULTED_FIELDS = [
     ("lowStockLimit", "low_stock_limit", "int", "10"), ("status", "status", "string", "active"),
     ("popular", "popular", "boolean", "false"), ("deal", "deal", "boolean", "false"),
 ]
-MAX_ROUNDS = 100
 
 
 def _value(v: Column, key: str, dtype: str) -> Column:
@@ -122,16 +121,12 @@ def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFram
     # States: U undecided, A accepted, R rejected for the sku, N edit of an unknown product (no effect).
     state = parsed.filter(F.col("valid")).select("seq", F.lit("U").alias("state")).checkpoint(eager=True)
     left = state.count()
-    for _ in range(MAX_ROUNDS):
-        if left == 0:
-            break
+    while left:
         state = _round(parsed, products, state).checkpoint(eager=True)
         still = state.filter(F.col("state") == "U").count()
         if still >= left:
             raise RuntimeError("product saves made no progress")
         left = still
-    else:
-        raise RuntimeError("product saves did not settle")
     accepted_seqs = state.filter(F.col("state") == "A").select("seq")
     accepted = parsed.join(accepted_seqs, "seq")
     known = products.select(F.col("id").alias("product_id")).unionByName(
