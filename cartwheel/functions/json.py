@@ -14,8 +14,16 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def parse(body: Column | str) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """VARIANT of a JSON text; NULL when the text is not exactly one valid JSON value.
+
+    Spark's parser stops after the first complete value and ignores what follows.
+    No text with something after its value is valid both as an element of an array
+    and as a field of an object, so both are tried.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(field, "$.b", "variant"))
 
 
 def is_object(v: Column) -> Column:

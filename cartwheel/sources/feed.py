@@ -28,5 +28,7 @@ def requests(feed: DataFrame, kinds: Iterable[str] | str) -> DataFrame:
 
 
 def with_body(df: DataFrame) -> DataFrame:
+    """Add the parsed body ``v`` and ``ok``. As in JavaScript, the last of repeated keys counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = J.parse("body")
     return df.withColumn("v", v).withColumn("ok", J.is_object(F.col("v")))
