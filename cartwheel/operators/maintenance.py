@@ -40,6 +40,20 @@ def _default(value: object, dtype, now: dt.datetime) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _conformed(present: set[str], name: str, now: dt.datetime, prefix: str = "") -> list[Column]:
+    """The declared columns of ``name``; ``prefix`` is the struct that holds the present ones, if any."""
+    cols = []
+    for field in schema(name).fields:
+        if field.name in present:
+            value = F.col(prefix + field.name).cast(field.dataType)
+        elif field.name in DEFAULTS[name]:
+            value = _default(DEFAULTS[name][field.name], field.dataType, now)
+        else:
+            value = F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return cols
+
+
 def conform_table(df: DataFrame, name: str, now: dt.datetime) -> DataFrame:
     """Bring an older or partial extract to the current schema of ``name``.
 
@@ -48,16 +62,20 @@ def conform_table(df: DataFrame, name: str, now: dt.datetime) -> DataFrame:
     Present columns are cast to their declared types; unknown columns are
     dropped.
     """
-    present = set(df.columns)
+    return df.select(*_conformed(set(df.columns), name, now))
+
+
+def conform_records(records: DataFrame, now: dt.datetime) -> DataFrame:
+    """``conform_table`` for extracts of several tables in one: each record is in the struct named after its table."""
     cols = []
-    for field in schema(name).fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in DEFAULTS[name]:
-            cols.append(_default(DEFAULTS[name][field.name], field.dataType, now).alias(field.name))
+    for field in records.schema.fields:
+        if field.name in DEFAULTS:
+            present = set(field.dataType.fieldNames())
+            record = F.struct(*_conformed(present, field.name, now, f"{field.name}."))
+            cols.append(F.when(F.col(field.name).isNotNull(), record).alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            cols.append(F.col(field.name))
+    return records.select(*cols)
 
 
 def upsert_settings(settings: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,10 +117,10 @@ def apply_refunds(refunds: DataFrame, orders: DataFrame, commands: DataFrame) ->
     """
     action = F.col("action")
     status = F.when(action == "approve", "approved").when(action == "reject", "rejected").when(action == "process", "refunded")
-    known = refunds.select(F.col("id").alias("refund_id"), "order_id")
+    known = refunds.select(F.col("id").alias("refund_id"), "order_id", F.lit(True).alias("_known"))
     c = commands.filter(action.isin("approve", "reject", "process")).join(known, "refund_id", "left")
-    rejects = c.filter(F.col("order_id").isNull() & (action == "process")).select("seq", F.lit("not_found").alias("reason"))
-    valid = c.filter(F.col("order_id").isNotNull())
+    rejects = c.filter(F.col("_known").isNull() & (action == "process")).select("seq", F.lit("not_found").alias("reason"))
+    valid = c.filter("_known")
     last = valid.groupBy("refund_id").agg(F.max_by(F.struct(status.alias("status"), "ts"), "seq").alias("_l"))
     new_refunds = refunds.join(last, refunds["id"] == last["refund_id"], "left").select(
         *[

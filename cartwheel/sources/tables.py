@@ -55,6 +55,16 @@ TABLE_DDL: dict[str, str] = {
 
 STORE_TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
+# Tables kept beside the store's own: refund records, sent notifications and maintenance requests.
+SIDE_TABLE_DDL: dict[str, str] = {
+    "refunds": "id string, order_id string, customer_name string, amount decimal(10,2), reason string, "
+    "status string, created_at timestamp, updated_at timestamp",
+    "notifications": "id string, customer_id string, title string, message string, type string, "
+    "is_read boolean, created_at timestamp",
+    "store_requests": "seq bigint, ts timestamp, actor_id string, entity string, action string, "
+    "target_id string, body string",
+}
+
 # Columns the store schema declares NOT NULL, per table.
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "categories": ("id", "name", "slug"),
@@ -77,7 +87,7 @@ _SCHEMAS: dict[str, T.StructType] = {}
 def schema(name: str) -> T.StructType:
     """The declared StructType of a store table."""
     if name not in _SCHEMAS:
-        _SCHEMAS[name] = T.StructType.fromDDL(TABLE_DDL[name])
+        _SCHEMAS[name] = T.StructType.fromDDL((TABLE_DDL | SIDE_TABLE_DDL)[name])
     return _SCHEMAS[name]
 
 
@@ -85,6 +95,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def table_files(root: str, name: str) -> str:
+    """A pattern for streaming readers that matches the table as one file or as a folder of files.
+
+    They take a plain path for a folder; a pattern may match either.
+    """
+    return os.path.join(root, f"{name}[.]parquet")
+
+
 class SchemaMismatch(ValueError):
     """A snapshot file does not carry the declared columns and types."""
 
@@ -102,23 +120,19 @@ def check_schema(found: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: expected {want}; missing {missing}, unexpected {extra}")
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Typed scan of one store table.
 
-    With ``strict`` the file footer is compared with the declared schema
-    first (a metadata read), so a renamed or retyped column fails loudly
-    instead of turning into NULLs. Snapshot folders are immutable, so a
-    path that passed once in this process is not checked again.
+    With ``strict`` the schemas of all files are merged first (a distributed read
+    of their footers) and compared with the declared one, so an extra or retyped
+    column in any file fails loudly. A column that only some files lack can't be
+    told from one full of NULLs this way; the NOT NULL checks find it.
     """
     # Jobs checkpoint their intermediate results; make sure the session names a folder.
     ensure_checkpoint_dir(spark)
     path = table_path(root, name)
-    if strict and (path, name) not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, name)
-        _CHECKED.add((path, name))
+    if strict:
+        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, name)
     return spark.read.schema(schema(name)).parquet(path)
 
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from cartwheel.sources.tables import STORE_TABLES
+from cartwheel.sources.tables import SIDE_TABLE_DDL, STORE_TABLES
 
 
 def _norm(v):
@@ -35,7 +35,7 @@ def _norm(v):
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in STORE_TABLES:
+    for name in (*STORE_TABLES, *SIDE_TABLE_DDL):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -109,7 +109,7 @@ def address_model(snapshot, rows):
                 if other["customer_id"] == r.actor_id and other["id"] != aid:
                     other["is_default"] = False
         book[aid] = rec
-    return {k: (v["customer_id"], v["is_default"], v["house"], v["updated_at"]) for k, v in book.items()}
+    return {k: (v["customer_id"], v["is_default"], v["house"], v["created_at"], v["updated_at"]) for k, v in book.items()}
 
 
 def test_address_changes_equal_the_model_on_the_feed(spark, sf_dir):
@@ -118,7 +118,7 @@ def test_address_changes_equal_the_model_on_the_feed(spark, sf_dir):
     got_df, _ = people.apply_address_changes(
         load_table(spark, sf_dir, "addresses"), requests(load_table(spark, sf_dir, "api_requests"), "address_save")
     )
-    got = {r.id: (r.customer_id, r.is_default, r.house, r.updated_at) for r in got_df.collect()}
+    got = {r.id: (r.customer_id, r.is_default, r.house, r.created_at, r.updated_at) for r in got_df.collect()}
     want = address_model(snapshot, rows)
     assert got == want
 

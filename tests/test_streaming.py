@@ -127,3 +127,19 @@ def test_checkout_stream_restarts_and_places_the_same_carts_as_the_batch_job(spa
 
     assert placed(streamed) == placed(batch)
     assert streamed.count() == streamed.select("seq").distinct().count() == batch.count()
+
+
+def test_daily_sales_read_a_table_of_many_files_and_resume(spark, small_dir, tmp_path):
+    from cartwheel.plans.streams import run_stream_daily_sales
+
+    def total(root, out):
+        return sorted(map(tuple, run_stream_daily_sales(spark, str(root), out and str(out)).collect()))
+
+    orders = load_table(spark, small_dir, "shop_orders")
+    orders.repartition(4).write.parquet(str(tmp_path / "store" / "shop_orders.parquet"))
+    first = total(tmp_path / "store", tmp_path / "out")
+    assert first == total(small_dir, None) != []
+    assert total(tmp_path / "store", tmp_path / "out") == first
+    orders.limit(5).write.mode("append").parquet(str(tmp_path / "store" / "shop_orders.parquet"))
+    again = total(tmp_path / "store", tmp_path / "out")
+    assert sum(r[1] for r in again) == sum(r[1] for r in first) + orders.limit(5).filter("status != 'cancelled'").count()
