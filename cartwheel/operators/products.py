@@ -50,7 +50,7 @@ def parse_saves(saves: DataFrame) -> DataFrame:
     required = J.truthy(v, "name") & J.truthy(v, "sku") & J.truthy(v, "mrp") & J.truthy(v, "salePrice")
     return saves.select(
         "seq", "ts",
-        F.when(create, F.concat(F.lit("p"), F.col("seq").cast("string"))).otherwise(F.col("target_id")).alias("product_id"),
+        F.when(create, F.concat(F.lit("p_"), F.col("seq").cast("string"))).otherwise(F.col("target_id")).alias("product_id"),
         create.alias("create"),
         F.col("ok").alias("parsed"),
         (F.col("ok") & required).alias("valid"),
@@ -148,8 +148,7 @@ def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFram
         F.max_by(F.struct(*set_cols, "ts"), "seq").alias("_w"),
         F.min(F.when(F.col("create"), F.col("ts"))).alias("_created"),
     )
-    base = products.withColumn("_old", F.lit(True))
-    merged = base.join(last, base["id"] == last["product_id"], "full_outer")
+    merged = products.join(last, products["id"] == last["product_id"], "full_outer")
     hit = F.col("_w").isNotNull()
     out = []
     for c in products.columns:
@@ -160,11 +159,11 @@ def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFram
         elif c == "updated_at":
             out.append(F.when(hit, F.col("_w")["ts"]).otherwise(F.col(c)).alias(c))
         elif c == "created_at":
-            out.append(F.coalesce(F.col(c), F.col("_created")).alias(c))
+            out.append(F.coalesce(F.col("_created"), F.col(c)).alias(c))
         elif c == "rating":
-            out.append(F.when(F.col("_old").isNull(), F.lit(4.5).cast("decimal(3,1)")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col("_created").isNotNull(), F.lit(4.5).cast("decimal(3,1)")).otherwise(F.col(c)).alias(c))
         elif c == "variants":
-            out.append(F.when(F.col("_old").isNull(), F.lit("[]")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col("_created").isNotNull(), F.lit("[]")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return merged.select(*out), rejects

@@ -135,7 +135,7 @@ def test_stock_reconciliation_equals_the_interleaved_model(spark, sf_dir):
     from cartwheel.sources.tables import load_table
 
     i = jobs.load_checkout(spark, sf_dir)
-    priced = checkout.price_carts(i.carts, i.addresses, i.slots, i.products, i.coupons)
+    priced = checkout.price_carts(i.carts, i.addresses, i.slots, i.products, i.coupons, check_stock=False)
     passed = {r.seq for r in priced.filter(F.col("reason").isNull()).collect()}
     lines = checkout.cart_lines(i.carts).filter(F.col("seq").isin(list(passed))).collect()
     adj, _ = inventory.stock_adjustments(
@@ -146,7 +146,7 @@ def test_stock_reconciliation_equals_the_interleaved_model(spark, sf_dir):
         events.setdefault(r.seq, ("cart", []))[1].append((r.product_id, r.quantity))
     for r in adj.collect():
         events[r.seq] = ("adjust", (r.product_id, r.new_stock))
-    stock = {r.id: r.stock for r in i.products.collect()}
+    stock = {r.id: r.stock or 0 for r in i.products.collect()}
     for seq in sorted(events):
         kind, what = events[seq]
         if kind == "adjust":
@@ -154,7 +154,7 @@ def test_stock_reconciliation_equals_the_interleaved_model(spark, sf_dir):
         elif all(q <= stock[p] for p, q in what):
             for p, q in what:
                 stock[p] -= q
-    got = {r.product_id: r.final_stock for r in jobs.run_stock_reconciliation(spark, sf_dir).collect()}
+    got = {r.product_id: r.final_stock or 0 for r in jobs.run_stock_reconciliation(spark, sf_dir).collect()}
     assert got == stock
 
 

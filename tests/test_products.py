@@ -35,16 +35,16 @@ def test_sku_is_checked_against_the_holder_at_that_moment(spark):
             _save(103, None, name="Curd", sku="SKU-A", mrp=40, salePrice=35, stock=0, status=""),
             _save(104, "p9", name="Ghost", sku="SKU-Z", mrp=1, salePrice=1),
             _save(105, None, name="", sku="SKU-C", mrp=1, salePrice=1),
-            _save(106, "p103", name="Curd", sku="SKU-B", mrp=40, salePrice=35),
+            _save(106, "p_103", name="Curd", sku="SKU-B", mrp=40, salePrice=35),
         ],
         FEED,
     )
     out, rejects = apply_product_saves(products, with_body(feed))
     got = {r.id: r for r in out.collect()}
     assert {r.seq: r.reason for r in rejects.collect()} == {101: "duplicate_sku", 105: "missing_field", 106: "duplicate_sku"}
-    assert sorted(got) == ["p1", "p103"]
+    assert sorted(got) == ["p1", "p_103"]
     assert got["p1"].sku == "SKU-B" and got["p1"].stock is None
-    created = got["p103"]
+    created = got["p_103"]
     assert (created.sku, created.stock, created.status, created.low_stock_limit) == ("SKU-A", 0, "active", 10)
     assert (created.rating, created.variants, created.popular) == (Decimal("4.5"), "[]", False)
 
