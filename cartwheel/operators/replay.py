@@ -24,7 +24,7 @@ assign c        c given                                  ready/ready/assigned, c
 packer_set p    p in new, picking, packing               preparing, packer p         -
 packer_set      -                                        ready, ready; then assign   ready (+ ready if
  ready                                                    the supplied courier        assigned)
-scan            packer_status is new (else no-op)        preparing, picking          -
+scan            barcode fits; packer new (else no-op)    preparing, picking          -
 accept c        unassigned and packer ready: assign c;   delivery picked_up          ready (only when it
                 or assigned to c                                                     assigns)
 start c         courier is c, else silent no-op          out_for_delivery (both)     out_for_delivery,
@@ -62,7 +62,7 @@ STATE_FIELDS = [f.split()[0] for f in STATE_DDL.split(", ")]
 def order_commands(feed_requests: DataFrame, items: DataFrame) -> DataFrame:
     """Normalise feed requests into (seq, ts, order_id, command, value, actor, cash, valid).
 
-    A scan is a command only when its barcode check passes for its line.
+    A scan has the value 'match' when its barcode check passes for its line, else none.
     """
     v = F.col("v")
     kind = F.col("kind")
@@ -81,9 +81,8 @@ def order_commands(feed_requests: DataFrame, items: DataFrame) -> DataFrame:
     scan_ok = j["_iid"].isNotNull() & ~F.coalesce(
         (F.length("_scan") > 0) & (F.length("_bc") > 0) & (F.col("_scan") != F.col("_bc")), F.lit(False)
     )
-    return j.filter((F.col("command") != "scan") | scan_ok).select(
-        "seq", "ts", "order_id", "command", "value", "actor", "cash", "valid"
-    )
+    matched = F.when(F.col("command") != "scan", F.col("value")).when(scan_ok, "match")
+    return j.select("seq", "ts", "order_id", "command", matched.alias("value"), "actor", "cash", "valid")
 
 
 def _step(s: Column, c: Column) -> Column:
@@ -108,6 +107,7 @@ def _step(s: Column, c: Column) -> Column:
         F.when(~c["valid"], "bad_body")
         .when(cmd.isin("admin_set", "packer_set") & ~(admin | pack | ready), "bad_status")
         .when((cmd == "assign") & ~assign, "missing_courier")
+        .when((cmd == "scan") & val.isNull(), "bad_scan")
         .when(cmd.isin("accept", "complete") & ~(take | pickup | done), "not_allowed")
     )
     ok = reason.isNull()

@@ -22,7 +22,9 @@ def run_order_command_replay(spark: SparkSession, root: str) -> DataFrame:
     commands = replay.order_commands(feed, load_table(spark, root, "order_items"))
     states, log, rejects = replay.replay(orders, commands, load_table(spark, root, "staff_users"))
     # Only cash-on-delivery records are pending; a completion by the assigned courier settles them.
-    completed = log.filter(F.col("status") == "delivered").select(F.col("order_id").alias("_done")).distinct()
+    # An admin who sets an order delivered doesn't.
+    completions = commands.filter(F.col("command") == "complete").select("seq")
+    completed = log.filter(F.col("status") == "delivered").join(completions, "seq", "left_semi").select(F.col("order_id").alias("_done")).distinct()
     pays = payment_records(orders).join(completed, F.col("order_id") == F.col("_done"), "left")
     pays = pays.withColumn(
         "status", F.when(F.col("_done").isNotNull() & (F.col("status") == "pending"), F.lit("success")).otherwise(F.col("status"))

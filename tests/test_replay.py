@@ -60,7 +60,9 @@ def model(orders, commands, auto):
             else:
                 rejects[c.seq] = "bad_status"
         elif cmd == "scan":
-            if s["packer"] == "new":
+            if val is None:
+                rejects[c.seq] = "bad_scan"
+            elif s["packer"] == "new":
                 s.update(status="preparing", packer="picking")
         elif cmd == "accept":
             if s["courier"] is None and s["packer"] == "ready":
@@ -129,3 +131,16 @@ def test_start_by_the_wrong_courier_changes_nothing_but_logs(spark):
     assert (row.after.status, row.after.delivery_status, row.after.updated_at) == ("ready", "picked_up", t.replace(tzinfo=None))
     assert [(r.seq, r.status) for r in log.collect()] == [(5, "out_for_delivery")]
     assert rejects.count() == 0
+
+
+def test_only_an_accepted_completion_settles_cash(spark, sf_dir):
+    from cartwheel.plans.replay import run_order_command_replay
+    from cartwheel.sinks import latest_run
+
+    run_order_command_replay(spark, sf_dir)
+    folder = latest_run(spark, "order_command_replay")
+    orders = load_table(spark, sf_dir, "shop_orders")
+    done = {r.target_id for r in requests(load_table(spark, sf_dir, "api_requests"), "delivery_complete").collect()}
+    cash = {r.id for r in orders.filter("payment_method = 'cod'").collect()}
+    paid = {r.order_id for r in spark.read.parquet(f"{folder}/payments").filter("status = 'success'").collect()} & cash
+    assert paid and paid <= done
