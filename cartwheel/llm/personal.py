@@ -41,13 +41,14 @@ _AT, _DOT = _BRACKETED.format("(?:at|@)"), _BRACKETED.format(r"(?:dot|\.)")
 _DISGUISE = re.compile(
     rf"(?P<at>{_AT}|(?<=[^\s])\s+at\s+(?=[^\s@]+?(?:{_DOT}|\s+dot\s+)[^\W\d_]{{2}}))"
     rf"|(?P<dot>{_DOT}|(?<=[^\s])\s+dot\s+(?=[^\s]))"
-    rf"|(?P<plus>\bplus\s+(?=(?:{_WORDS}|\d)\b))"
-    rf"|(?P<digit>\b(?:{_WORDS})\b)"
+    rf"|(?P<plus>\bplus\s+(?=(?:{_WORDS})\b|\d))"
+    rf"|(?P<digit>\b(?a:{_WORDS})\b)"
     r"|(?P<other>[^\x00-\xff])",
     re.IGNORECASE,
 )
-#: Texts without any of this are not disguised; a fast search that needs no Python strings.
-_CUE = rf"(?i)[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\s(?:dot)\s|\b(?:{_WORDS})[\s-]+(?:{_WORDS})\b|[\x{{370}}-\x{{52f}}\x{{660}}-\x{{6f9}}\x{{966}}-\x{{96f}}\x{{ff01}}-\x{{ff5e}}]"
+#: Whatever _DISGUISE changes has some of this; a fast search that needs no Python strings.
+#: Its \b and \W know ASCII letters only, so they match wherever those above do, and more.
+_CUE = rf"(?i)[^\x{{00}}-\x{{ff}}]|\b(?:dot|{_WORDS})\b|\bplus\W+[0-9]|[\[({{<]\W*(?:at|@|\.)\W*[\])}}>]"
 
 
 def _luhn(digits: str) -> bool:

@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from cartwheel.llm.personal import find_disguised, find_personal_data, find_plain, mask_personal_data
+from cartwheel.llm.personal import find_disguised, find_personal_data, find_plain, mask_personal_data, undisguise
 
 CARD = "4111 1111 1111 1111"
 
@@ -41,11 +41,25 @@ def test_plain_search_equals_whole_patterns():
         ("four one one one 1111 1111 1111", "card"),
         ("10 dot 0 dot 0 dot 1", "ip"),
         ("١٠.٠.٠.١", "ip"),
+        ("+1 555 three 23 4567", "phone"),
+        ("plus 1 555 123 4567", "phone"),
+        ("plus 44 20 7946 0958", "phone"),
+        ("+๑ ๕๕๕ ๑๒๓ ๔๕๖๗", "phone"),  # Thai digits
+        ("১০.০.০.১", "ip"),  # Bengali digits
+        ("jo\xa0at\xa0example\xa0dot\xa0org", "email"),
+        ("jo(\xa0at\xa0)example.org", "email"),
     ],
 )
-def test_disguises_are_undone_at_their_place(hidden, kind):
+def test_disguises_are_undone_at_their_place(spark, hidden, kind):
     text = f"Élan: write {hidden}, or not"
     assert find_disguised(text, find_plain(text)) == [(kind, 12, 12 + len(hidden))]
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert find_personal_data(docs).first()["spans"] == f"{kind}:12:{12 + len(hidden)}"
+    assert mask_personal_data(docs).first()["text"] == f"Élan: write [{kind.upper()}], or not"
+
+
+def test_letters_that_fold_to_ascii_are_no_spelled_digits():
+    assert undisguise("ſix fİve")[0] == "ſix fİve"
 
 
 def test_clean_text_stays_clean():
