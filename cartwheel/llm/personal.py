@@ -114,11 +114,12 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that shows only without disguises, at its place in the source.
 
-    Finds that overlap one of the same kind in ``plain`` are left out.
+    Finds that lie wholly inside one of the same kind in ``plain`` are left out. One
+    that reaches further is kept, as the plain one is only a part of it.
     """
     clear, starts, ends = undisguise(text)
     found = [(kind, starts[a], ends[b - 1]) for kind, a, b in find_plain(clear)]
-    return [x for x in found if not any(x[0] == k and x[1] < b and a < x[2] for k, a, b in plain)]
+    return [x for x in found if not any(x[0] == k and a <= x[1] and x[2] <= b for k, a, b in plain)]
 
 
 def find_in_column(text: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
@@ -131,7 +132,7 @@ def find_in_column(text: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]
 
 
 def _listed(spans: list[Span]) -> str:
-    return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
+    return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), *s[1:])))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -62,6 +62,15 @@ def test_letters_that_fold_to_ascii_are_no_spelled_digits():
     assert undisguise("ſix fİve")[0] == "ſix fİve"
 
 
+@pytest.mark.parametrize("whole,part", [("jane dot doe@example.org", "doe@example.org"), ("jаne@example.org", "ne@example.org")])  # the second with a Cyrillic letter
+def test_find_that_is_partly_disguised_is_whole(spark, whole, part):
+    text = f"Write {whole} now"
+    docs = spark.createDataFrame([(text,)], "text string")
+    got = find_personal_data(docs).first()
+    assert got["spans"] == f"email:6:{6 + len(whole)},email:{text.index(part)}:{6 + len(whole)}" and got["n_email"] == 1
+    assert mask_personal_data(docs).first()["text"] == "Write [EMAIL] now"
+
+
 def test_clean_text_stays_clean():
     text = "Look at me. One dot at the end, at two or three; nine of ten. Meet at noon at [the] door. Привет at all"
     assert find_plain(text) == find_disguised(text, []) == []
