@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as tx
-from cartwheel.llm.learning import bounded_sample, in_fold
+from cartwheel.llm.learning import in_fold
 from cartwheel.session import ensure_checkpoint_dir
 
 #: A word ends with a space and a text with a line feed; neither stands in a word.
@@ -26,6 +26,7 @@ _WORD_END, _TEXT_END = 32, 10
 _ORDERS = (1, 2, 3, 4, 0)  # bytes of context; 0: all of the word so far
 _SLOTS = 1 << 19
 _STEPS = 32
+_RATE = 0.02
 
 
 def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,17 +109,22 @@ class MixingModel:
         return np.concatenate([*total, np.zeros(0)])
 
 
-def train_mixer(counts: np.ndarray, texts: pa.Array, rate: float = 0.02) -> MixingModel:
-    """Learn weights and corrections online, from texts that are part of the counts.
+def train_mixer(counts: np.ndarray, words: pa.Array, times: np.ndarray | None = None) -> tuple[MixingModel, np.ndarray]:
+    """Learn weights and corrections from counted words; also returns how many bits each gate saw.
 
-    Each word is predicted as if it had not been counted itself, then the weights
-    move a step towards what it was.
+    A word that occurs several ``times`` (default: once) weighs as much. It is
+    predicted as if one occurrence had not been counted, then the weights move a
+    step towards what it was.
     """
     model = MixingModel(_odds(counts), np.full((48, len(_ORDERS) + 1), 0.3), np.tile(np.linspace(-12, 12, _STEPS), (48, 1)))
     model.weights[:, -1] = 0
-    words = tx.split(texts, lower=True)
-    for low in range(0, len(words.starts), 500):
-        spelled, contexts, _ = _spell(words.data, words.starts[low : low + 500], words.ends[low : low + 500], _WORD_END)
+    total = np.zeros(48)
+    data, offsets = tx.utf8(words)
+    times = np.ones(len(words)) if times is None else times
+    for low in range(0, len(words), 500):
+        own = offsets[low : low + 501]
+        spelled, contexts, _ = _spell(data, own[:-1], own[1:], _WORD_END)
+        weight = np.repeat(times[low : low + 500], np.diff(own) + 1).astype(float)
         for k, node, bit in _bits(spelled):
             slot = _slots(contexts, node)
             seen = np.stack([counts[:, j, slot[j]] for j in range(len(_ORDERS))], 1)
@@ -126,12 +132,36 @@ def train_mixer(counts: np.ndarray, texts: pa.Array, rate: float = 0.02) -> Mixi
             inputs = np.concatenate([_odds(seen), np.ones((1, len(bit)), np.float32)])
             gate = model.gates(k, inputs)
             mix, final, step, share = model.mixed(gate, inputs)
-            many = np.maximum(1, np.bincount(gate, minlength=48))[gate]
-            error = (bit - 1 / (1 + np.exp(-mix))) / np.sqrt(many)
-            np.add.at(model.weights, gate, rate * (error * inputs).T)
-            error = (bit - 1 / (1 + np.exp(-final))) / np.sqrt(many)
-            np.add.at(model.correction, (gate, step), 5 * rate * error * (1 - share))
-            np.add.at(model.correction, (gate, step + 1), 5 * rate * error * share)
+            here = np.bincount(gate, weight, minlength=48)
+            total += here
+            # The mean error of a gate, times the root of the number of its bits.
+            scale = weight / here[gate] * np.sqrt(np.bincount(gate, minlength=48))[gate]
+            error = (bit - 1 / (1 + np.exp(-mix))) * scale
+            np.add.at(model.weights, gate, _RATE * (error * inputs).T)
+            error = (bit - 1 / (1 + np.exp(-final))) * scale
+            np.add.at(model.correction, (gate, step), 5 * _RATE * error * (1 - share))
+            np.add.at(model.correction, (gate, step + 1), 5 * _RATE * error * share)
+    return model, total
+
+
+def learn_mixer(counts: np.ndarray, words: DataFrame) -> MixingModel:
+    """Learn from all of (word, n) in tasks; the mean of their weights, by what each gate saw."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [b for b in batches if b.num_rows]:
+            own = pa.Table.from_batches(parts).combine_chunks()
+            model, seen = train_mixer(counts, own["word"], own["n"].to_numpy())
+            values = np.c_[seen, seen[:, None] * model.weights, seen[:, None] * model.correction]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(48)), pa.array(list(values))], names=["gate", "found"])
+
+    width = 1 + len(_ORDERS) + 1 + _STEPS
+    found = words.select("word", "n").mapInArrow(learn, "gate bigint, found array<double>")
+    sums = found.groupBy("gate").agg(*(F.sum(F.col("found")[k]).alias(f"s{k}") for k in range(width))).collect()
+    model, _ = train_mixer(counts, pa.array([], pa.string()))
+    for r in sums:
+        if r["s0"]:
+            mean = np.array(r[2:]) / r["s0"]
+            model.weights[r["gate"]], model.correction[r["gate"]] = np.split(mean, [len(_ORDERS) + 1])
     return model
 
 
@@ -175,7 +205,7 @@ def _hashes(word: pa.Array) -> np.ndarray:
     return tx.hash_ranges(data, offsets[:-1], offsets[1:], lower=True)
 
 
-def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str] | None = None, common: int = 1_000_000, lesson: int = 300) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str] | None = None, common: int = 1_000_000) -> DataFrame:
     """Score every whole text by what is counted in those with a true ``learn`` column.
 
     Tokens are words (runs of anything but white space, without regard to the case of
@@ -185,7 +215,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
     an end alone.
 
     About ``common`` words, the most frequent, go to every task; the others are joined.
-    The weights of the mix are learned from about ``lesson`` of the training texts.
+    The weights of the mix are learned from the words of all training texts.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -204,8 +234,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
     counts = np.zeros((2, len(_ORDERS), _SLOTS), np.float32)
     for r in found:
         counts[:, r["context"]] = np.frombuffer(r["counts"], np.float32).reshape(2, _SLOTS)
-    lessons = bounded_sample(source.where("_learn"), "_text", lesson).select("_text").toArrow()["_text"].combine_chunks()
-    model = train_mixer(counts, lessons)
+    model = learn_mixer(counts, words.where("n > 0"))
     end_score = float(model.log10(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64), _TEXT_END)[0])
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

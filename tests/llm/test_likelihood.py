@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.likelihood import MixingModel, _ORDERS, _SLOTS, _odds, run_text_likelihood, score_texts, train_mixer
+from cartwheel.llm.likelihood import MixingModel, _ORDERS, _SLOTS, _odds, learn_mixer, run_text_likelihood, score_texts, train_mixer
 
 
 def tokens(text):
@@ -31,7 +31,7 @@ def test_base_score_equals_plain_counting(spark, sf_dir, common):
     for r in rows:
         own = tokens(r["text"])
         want.append((r["doc_id"], len(own), sum(counts[t] > 0 for t in own), every, pytest.approx(sum(math.log10((counts[t] + 1) / (every + len(counts) + 1)) for t in own))))
-    got = score_texts(docs, "learn", keep=["doc_id"], common=common, lesson=20).collect()
+    got = score_texts(docs, "learn", keep=["doc_id"], common=common).collect()
     order = lambda rows: sorted(rows, key=lambda r: (r[0], r[1]))
     assert order(tuple(r)[:5] for r in got) == order(want)
     assert all(r["score"] < 0 for r in got)
@@ -39,7 +39,7 @@ def test_base_score_equals_plain_counting(spark, sf_dir, common):
 
 def test_probabilities_of_words_add_up_to_less_than_one():
     counts = np.random.default_rng(0).integers(0, 9, (2, len(_ORDERS), _SLOTS)).astype(np.float32)
-    model = train_mixer(counts, pa.array(["a few words to learn from"]))
+    model, _ = train_mixer(counts, pa.array("a few words to learn from".split()))
     assert isinstance(model, MixingModel) and (model.odds == _odds(counts)).all()
     data = np.array([b for k in range(256) for b in (k, *(x for j in range(256) for x in (k, j)))], np.uint8)
     ones = np.arange(256) * 513
@@ -50,6 +50,18 @@ def test_probabilities_of_words_add_up_to_less_than_one():
     assert 0 < total < 1
 
 
+def test_weights_are_learned_from_every_part_of_the_words(spark):
+    counts = np.random.default_rng(0).integers(0, 9, (2, len(_ORDERS), _SLOTS)).astype(np.float32)
+    parts = [(["one", "two"], [3, 1]), (["три", "four"], [1, 50])]
+    rows = [x for p in parts for x in zip(*p, strict=True)]
+    got = learn_mixer(counts, spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "word string, n bigint"))
+    (a, seen_a), (b, seen_b) = (train_mixer(counts, pa.array(w), np.array(n)) for w, n in parts)
+    assert seen_a.sum() == 8 * 4 * 4 and seen_b.sum() == 8 * (7 + 5 * 50)
+    both = (seen_a > 0) & (seen_b > 0)
+    want = (seen_a[:, None] * a.weights + seen_b[:, None] * b.weights)[both] / (seen_a + seen_b)[both, None]
+    assert both.any() and np.allclose(got.weights[both], want)
+
+
 def test_model_beats_unigrams_on_unseen_documents(spark, sf_dir):
     got = run_text_likelihood(spark, sf_dir).where("held_out").toPandas()
     assert len(got) > 80 and got.score.sum() > got.base_score.sum() * 1.6
