@@ -3,18 +3,25 @@
 Word counts of all training texts are gathered once. From them come a smoothed
 unigram score and a model that spells words bit by bit: several predictors, each
 with its own hashed context, are mixed by logistic weights chosen by a gate, and
-a last table corrects the mix. Since contexts lie within a word, a word's
-probability is worked out once however often it occurs.
+a last table corrects the mix. Its contexts lie within a word, so it works out a
+word's probability once however often the word occurs.
+
+Texts are scored in running order: what has followed the preceding word in
+training is mixed with the spelling model. The more different words have followed
+it, the more weight has the spelling. With n the count of the preceding word, k the
+number of different words after it and m the count of both words together, a
+word's probability is (m + k * spelled) / (n + k).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as tx
@@ -27,6 +34,8 @@ _ORDERS = (1, 2, 3, 4, 0)  # bytes of context; 0: all of the word so far
 _SLOTS = 1 << 19
 _STEPS = 32
 _RATE = 0.02
+#: Stands for the end of a text, also before the first word of the next.
+_END = np.uint64(0x632BE59BD9B4E019)
 
 
 def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,6 +185,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([tx.cut(lower, words.starts[one], words.ends[one]), pa.array(np.bincount(back[learn], minlength=len(one)))], names=["word", "n"])
 
 
+def _follow(words: tx.Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and end of text: hashes of what stands before it, and of both together."""
+    after = np.insert(words.hashes, words.first[1:], _END)
+    before = np.r_[_END, after[:-1]][: len(after)]
+    return before.view(np.int64), tx.mix(before * np.uint64(0x9E3779B97F4A7C15) + after).view(np.int64)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For texts: distinct pairs of neighbours and how often they occur."""
+    for batch in batches:
+        for part in tx.slices(batch, 0, 2 * tx.SLICE_BYTES):
+            before, pair = _follow(tx.split(part.column(0), lower=True))
+            pair, one, n = np.unique(pair, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[one]), pa.array(pair), pa.array(n)], names=["before", "pair", "n"])
+
+
+def _least(by_count: list[Row], common: int) -> int:
+    """The count from which on about ``common`` entries are common; ``by_count`` falls."""
+    have = 0
+    for r in by_count:
+        have += r["entries"]
+        if have > common or not r["n"]:
+            return max(1, r["n"] + 1)
+    return 1
+
+
 def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For (word, n): how often each predictor saw a zero and a one in each of its slots."""
     counts = np.zeros((len(_ORDERS), 2 * _SLOTS))
@@ -214,21 +249,22 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
     unigram, log10) and score (log10 probability by the mixing model). A null text is
     an end alone.
 
-    About ``common`` words, the most frequent, go to every task; the others are joined.
+    About ``common`` words and as many pairs of neighbours, the most frequent, go to
+    every task; the others are joined.
     The weights of the mix are learned from the words of all training texts.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = f"{ensure_checkpoint_dir(spark)}/pairs-{uuid.uuid4().hex}"
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in (docs.columns if keep is None else keep) if c not in (*results, text)]
     source = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("_text"), F.coalesce(F.col(f"`{learn}`"), F.lit(False)).alias("_learn"))
     words = source.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     ends = source.where("_learn").count()
-    by_count = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect()
-    tokens = sum(r["n"] * r["words"] for r in by_count) + ends
-    distinct = sum(r["words"] for r in by_count if r["n"]) + (ends > 0)
+    by_count = words.groupBy("n").agg(F.count("*").alias("entries")).orderBy(F.desc("n")).collect()
+    tokens = sum(r["n"] * r["entries"] for r in by_count) + ends
+    distinct = sum(r["entries"] for r in by_count if r["n"]) + (ends > 0)
 
-    size = max(1, sum(r["words"] for r in by_count) // 1_000_000)
+    size = max(1, sum(r["entries"] for r in by_count) // 1_000_000)
     table = words.where("n > 0").coalesce(size).mapInArrow(_count_bits, "context int, counts binary")
     found = table.groupBy("context").applyInArrow(_add_counts, "context int, counts binary").collect()
     counts = np.zeros((2, len(_ORDERS), _SLOTS), np.float32)
@@ -237,38 +273,77 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
     model = learn_mixer(counts, words.where("n > 0"))
     end_score = float(model.log10(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64), _TEXT_END)[0])
 
+    pairs = source.where("_learn").select("_text").mapInArrow(_count_pairs, "before bigint, pair bigint, n bigint")
+    pairs = pairs.repartition("before").groupBy("before", "pair").agg(F.sum("n").alias("n"))
+    pairs.withColumn("kinds", F.count("*").over(Window.partitionBy("before"))).write.parquet(folder)
+    pairs = spark.read.schema("before bigint, pair bigint, n bigint, kinds bigint").parquet(folder)
+    followers = pairs.groupBy("before").agg(F.first("kinds").alias("kinds"))
+    first = followers.where(F.col("before") == int(_END.view(np.int64))).first()
+    start = float(np.log10(first["kinds"] / (ends + first["kinds"]))) if first else 0.0
+
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tx.utf8(batch.column(0))
             own = model.log10(data, offsets[:-1], offsets[1:])
             yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0)).view(np.int64)), batch.column(1), pa.array(own)], names=["hash", "n", "score"])
 
-    valued = words.mapInArrow(value, "hash bigint, n bigint, score double")
-    least, have = 1, 0  # the count from which on words are common
-    for r in by_count:
-        have += r["words"]
-        if have > common or not r["n"]:
-            least = max(1, r["n"] + 1)
-            break
-    top = valued.where(F.col("n") >= least).toArrow().sort_by("hash")
-    known, n, spelled = top["hash"].to_numpy(), top["n"].to_numpy(), top["score"].to_numpy().astype(np.float32)
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0)).view(np.int64)), batch.column(1)], names=["hash", "n"])
+
+    # The share that the spelling model has after a word.
+    shared = lambda valued: valued.join(followers, F.col("hash") == F.col("before")).withColumn("share", F.log10(F.col("kinds") / (F.col("n") + F.col("kinds")))).drop("before", "kinds")
+    least = _least(by_count, common)
+    top = shared(words.where(F.col("n") >= least).mapInArrow(value, "hash bigint, n bigint, score double")).toArrow().sort_by("hash")
+    known, n, spelled, share = (top[c].to_numpy() for c in ("hash", "n", "score", "share"))
     if not len(known):
-        known, n, spelled = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.float32)
+        known, n, spelled, share = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1), np.zeros(1)
     base = np.log10(n + 1.0)
 
+    least_pair = _least(pairs.groupBy("n").agg(F.count("*").alias("entries")).orderBy(F.desc("n")).collect(), common)
+    odds = pairs.select("pair", "n", F.log10(F.col("n") / F.col("kinds")).alias("odds"))
+    top = odds.where(F.col("n") >= least_pair).select("pair", "odds").toArrow().sort_by("pair")
+    known_pairs, pair_odds = np.r_[top["pair"].to_numpy(), np.iinfo(np.int64).max], np.r_[top["odds"].to_numpy(), -np.inf].astype(np.float32)
+
     def total(text: pa.Array) -> list:
         own = tx.split(text, lower=True)
         hashes = own.hashes.view(np.int64)
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         there = (known[at] == hashes) & (n[at] > 0)
-        add = lambda x: np.diff(np.r_[0.0, np.cumsum(np.where(there, x[at], 0), dtype=np.float64)][own.first])
-        rare = np.r_[0, np.cumsum(~there)][own.first].astype(np.int32)
-        return [own.counts + 1, np.round(add(np.ones(len(known)))).astype(np.int64), add(base), add(spelled), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~there]))]
-
-    fields = "_tokens bigint, _known bigint, _base double, _spelled double, _rare array<bigint>"
+        sums = lambda x, first: np.diff(np.r_[0.0, np.cumsum(x, dtype=np.float64)][first])
+        add = lambda x: sums(np.where(there, x[at], 0), own.first)
+        rare = np.flatnonzero(~there)
+        _, one, back = np.unique(hashes[rare], return_index=True, return_inverse=True)
+        word = spelled[at]
+        word[rare] = model.log10(own.data, own.starts[rare[one]], own.ends[rare[one]])[back]
+
+        word = np.insert(word, own.first[1:], end_score)
+        first = own.first + np.arange(len(own.first))
+        _, pair = _follow(own)
+        at_pair = np.searchsorted(known_pairs, pair)
+        met = known_pairs[at_pair] == pair
+        more = np.where(met, np.logaddexp(0, (pair_odds[at_pair] - word) * np.log(10)) / np.log(10), 0)
+        lists = lambda x, which, first: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(which)][first].astype(np.int32)), pa.array(x[which]))
+        return [
+            own.counts + 1,
+            np.round(add(np.ones(len(known)))).astype(np.int64),
+            add(base),
+            sums(word + more, first) + add(share) + start,
+            lists(hashes, ~there, own.first),
+            lists(pair, ~met, first),
+            lists(word.astype(np.float32), ~met, first),
+        ]
+
+    fields = "_tokens bigint, _known bigint, _base double, _score double, _rare array<bigint>, _pairs array<bigint>, _words array<float>"
     scored = tx.annotate(docs, total, fields, text, kept).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    rest = scored.select("_row", F.explode("_rare").alias("hash")).join(valued.where(F.col("n") < least), "hash")
-    rest = rest.groupBy("_row").agg(F.sum((F.col("n") > 0).cast("int")).alias("_known2"), F.sum(F.log10(F.col("n") + 1)).alias("_base2"), F.sum("score").alias("_spelled2"))
+    rest = scored.select("_row", F.explode("_rare").alias("hash")).join(shared(words.where(F.col("n").between(1, least - 1)).mapInArrow(hashed, "hash bigint, n bigint")), "hash")
+    rest = rest.select("_row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.col("share").alias("score"))
+    met = scored.select("_row", F.explode(F.arrays_zip("_pairs", "_words")).alias("p")).select("_row", F.col("p._pairs").alias("pair"), F.col("p._words").alias("word"))
+    gap = F.col("odds") - F.col("word")
+    met = met.join(odds.where(F.col("n") < least_pair), "pair").select(
+        "_row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.greatest(gap, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(gap)))).alias("score")
+    )
+    rest = rest.unionByName(met).groupBy("_row").agg(*(F.sum(c).alias(f"_{c}2") for c in ("known", "base", "score")))
     either = lambda a: F.col(a) + F.coalesce(F.col(f"{a}2"), F.lit(0))
     return scored.join(rest, "_row", "left").select(
         *(f"`{c}`" for c in kept),
@@ -276,7 +351,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
         (either("_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (either("_base") + float(np.log10(ends + 1)) - F.col("_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (either("_spelled") + end_score).alias("score"),
+        either("_score").alias("score"),
     )
 
 

@@ -70,6 +70,15 @@ def test_model_beats_unigrams_on_unseen_documents(spark, sf_dir):
     assert -joined.score.sum() / math.log10(2) / joined.n.sum() < 3.2  # bits per byte
 
 
+def test_order_of_words_counts(spark):
+    rows = [(k, "the cat sat on the mat", True) for k in range(5)] + [(8, "the cat sat on the mat", False), (9, "mat the on sat cat the", False)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, learn boolean")
+    near, far = ({r["doc_id"]: r["score"] for r in score_texts(docs, "learn", common=common).collect()} for common in (1_000_000, 0))
+    assert near == pytest.approx(far, abs=1e-4)
+    # Pairs seen five times, and "the" before two words: 5 / 6 each, but 5 / 12 twice after "the".
+    assert near[8] > near[9] + 5 and near[8] == pytest.approx(5 * math.log10(5 / 6) + 2 * math.log10(5 / 12), abs=0.3)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, learn boolean")
     assert score_texts(docs, "learn").collect() == []
