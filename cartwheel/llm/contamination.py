@@ -1,14 +1,16 @@
 """Find benchmark passages inside training documents.
 
 Each task sorts suffixes of its own texts into a suffix array and looks up every
-suffix of the benchmark items in it by binary search. Texts are read once and
-nothing is shuffled.
+suffix of the benchmark items in it by binary search. The benchmark is taken in
+blocks; the matches of each are written before the next is read, and joined to the
+documents at the end.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as tx
+from cartwheel.session import ensure_checkpoint_dir
 
 _MATCH = "struct<item_id: string, start: bigint, length: bigint>"
 
@@ -99,30 +102,40 @@ def find_benchmark_passages(
     their item, first word and number of words; items: their item_ids, sorted as
     text. Null and empty texts have no words, and items without words match nothing.
 
-    Every task holds the benchmark in memory. It is read in blocks of about
-    ``block_bytes``, each searched for in turn, so its size has no limit.
+    The driver and every task hold one block of the benchmark in memory, of about
+    ``block_bytes``. For each block all texts are read once.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes) or 1
     new = ("n_words", "n_hit", "items", "matches", "contaminated")
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
-    found = docs.select(*(f"`{c}`" for c in kept if c != text), F.col(f"`{text}`").cast("string").alias(text))
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/matches-{uuid.uuid4().hex}"
+    docs = docs.withColumn(text, F.col(f"`{text}`").cast("string")).withColumn("_digest", F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")), 256))
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        suffixes = TestSuffixes([tuple(r) for r in rows], size)
-        more = [f"_matches{i}" for i in range(k)]
-        found = tx.annotate(found, functools.partial(_search, suffixes), f"n_words bigint, _matches{k} array<{_MATCH}>", text, [*(c for c in kept if c != text), *more, *([text] if text in kept or k < blocks - 1 else [])])
-    matches = F.array_sort(F.concat(*(f"_matches{k}" for k in range(blocks))))
+        search = functools.partial(_search, TestSuffixes([tuple(r) for r in rows], size))
+        found = tx.annotate(docs, search, f"_matches array<{_MATCH}>", text, ["_digest"]).where("size(_matches) > 0")
+        found.dropDuplicates(["_digest"]).write.mode("append").parquet(folder)
+        del rows, search, found
+    # Equal texts have equal matches, so those are kept once for each text.
+    every = docs.sparkSession.read.schema(f"_digest string, _matches array<{_MATCH}>").parquet(folder)
+    every = every.groupBy("_digest").agg(F.flatten(F.collect_list("_matches")).alias("matches"))
+    found = tx.annotate(docs, _count_words, "n_words bigint", text, [*kept, "_digest"]).join(every, "_digest", "left")
+    matches = F.array_sort(F.coalesce("matches", F.array().cast(f"array<{_MATCH}>")))
     hit = "size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.length - 1)))))"
     return found.withColumn("matches", matches).select(
         *(f"`{c}`" for c in kept), "n_words", F.expr(f"bigint({hit})").alias("n_hit"), F.expr("array_sort(array_distinct(matches.item_id))").alias("items"), "matches", (F.size("matches") > 0).alias("contaminated")
     )
 
 
+def _count_words(text: pa.Array) -> list:
+    return [tx.split(text, tx.ALPHANUMERIC).counts]
+
+
 def _search(suffixes: TestSuffixes, text: pa.Array) -> list:
-    counts, found = suffixes.search(text)
+    _, found = suffixes.search(text)
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
-    return [counts, pa.array([[{"item_id": i, "start": a, "length": n} for i, a, n in x] for x in found], kind)]
+    return [pa.array([[{"item_id": i, "start": a, "length": n} for i, a, n in x] for x in found], kind)]
 
 
 def run_contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

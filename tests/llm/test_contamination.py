@@ -46,3 +46,13 @@ def test_empty_tables(spark):
     assert [r["contaminated"] for r in find_benchmark_passages(docs, benchmark).collect()] == [True]
     assert [r["n_hit"] for r in find_benchmark_passages(docs, benchmark.limit(0)).collect()] == [0]
     assert find_benchmark_passages(docs.limit(0), benchmark).collect() == []
+
+
+def test_result_holds_no_block_of_the_benchmark(spark, capsys):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, passage), (1, passage), (2, None), (3, passage[4:] + " " + passage)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(str(k), passage) for k in range(20)], "item_id string, text string")
+    found = find_benchmark_passages(docs, benchmark, block_bytes=100)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # counts words; searches are done
+    assert sorted((r["doc_id"], r["n_words"], r["n_hit"], len(r["items"])) for r in found.collect()) == [(1, 10, 10, 20), (1, 10, 10, 20), (2, 0, 0, 0), (3, 19, 10, 20)]
