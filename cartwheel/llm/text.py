@@ -7,6 +7,7 @@ count and sort words without creating Python strings.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -160,6 +161,21 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(h[at]), at
 
 
+def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles; shorter texts are one shingle."""
+    words = split(text, lower=True)
+    hashes, at = shingles(words, size)
+    to = np.searchsorted(at, words.first)
+    found = []
+    for k, n in enumerate(words.counts.tolist()):
+        own = hashes[to[k] : to[k + 1]]
+        if 0 < n < size:
+            own = np.frombuffer(hashlib.blake2b(words.hashes[words.first[k] : words.first[k + 1]], digest_size=8).digest(), np.uint64)
+        own = np.sort(own)
+        found.append(own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own)
+    return found
+
+
 def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most`` bytes of text, one row at least."""
     _, offsets = utf8(batch.column(column))
