@@ -154,7 +154,7 @@ class _Search:
         """
         size, percent = self.size, self.percent
         near = self._near(places).groupBy("node").agg(F.collect_list(F.struct(*_SHARD, "query")).alias("places"))
-        wanted = near.join(self.sets.select("node", "_id", F.col("digest").alias("_digest")), "node")
+        wanted = near.join(self.sets.select("node", "_id", F.col("digest").alias("_digest")), "node").checkpoint()
         kinds = {"leader": pa.int64(), "chunk": pa.int32(), "block": pa.int32(), "query": pa.bool_()}
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ class _Search:
             found = shard.select(["leader", "node", "_id"]).append_column("root", pa.array(own[root])).append_column("joined", pa.array(joined))
             return found.filter(pa.array(links.any(axis=1)))
 
-        texts = self.own.join(wanted, "_id").select("_text", "node", "_id", "_digest", "places")
+        texts = tx.with_keys(self.own, wanted, "_id").join(wanted, "_id").select("_text", "node", "_id", "_digest", "places")
         sets = texts.mapInArrow(read, f"{_PLACE}, _id bigint, shingles binary")
         sets = sets.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "node")
         return sets.mapInArrow(_each_shard(compare), "leader bigint, node bigint, _id bigint, root bigint, joined boolean")

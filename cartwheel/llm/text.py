@@ -186,6 +186,15 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
         low = high
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
+    """The rows whose ``column`` is among ``keys`` (a stored table of integers in a column of that name).
+
+    Up to ``most`` different keys go to every task, so that rows without one aren't shuffled.
+    """
+    keys = keys.select(column).distinct()
+    return rows.join(F.broadcast(keys) if keys.count() <= most else keys, column, "left_semi")
+
+
 def annotate(
     docs: DataFrame,
     function: Callable[[pa.Array], list],
