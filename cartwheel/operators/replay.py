@@ -3,11 +3,12 @@
 Commands on one order depend on that order's state (which courier holds it,
 the packer status), so they are folded per order with ``F.aggregate`` over
 the order's commands sorted by seq; orders are independent of each other.
-The one cross-order input is auto-assignment when a packer marks an order
-ready: the courier is supplied up front by ranking all such commands of the
-batch against the couriers' starting loads (see ``greedy_assignment``). It
-equals one-at-a-time replay as long as nothing else changes a courier's load
-inside the batch; smaller batches narrow the difference.
+The one thing that crosses orders is the choice of a courier when a packer marks an
+order ready: it goes to whoever has the fewest open deliveries at that moment.
+Orders are replayed with assumed choices, which gives all changes of couriers'
+loads; from these the choices follow (see ``dispatch``), and orders whose choice
+differs from the assumed one are replayed again. A wrong assumption only matters
+to later choices, so each round settles at least the next one, and usually all.
 
 Rules, per command (a dash means unchanged; every applied command sets
 updated_at except scan):
@@ -23,7 +24,7 @@ cancel          -                                        status cancelled
 assign c        c given                                  ready/ready/assigned, c     ready
 packer_set p    p in new, picking, packing               preparing, packer p         -
 packer_set      -                                        ready, ready; then assign   ready (+ ready if
- ready                                                    the supplied courier        assigned)
+ ready                                                    the courier chosen then     assigned)
 scan            barcode fits; packer new (else no-op)    preparing, picking          -
 accept c        unassigned and packer ready: assign c;   delivery picked_up          ready (only when it
                 or assigned to c                                                     assigns)
@@ -40,7 +41,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import json as J
-from cartwheel.operators.couriers import greedy_assignment, starting_loads
+from cartwheel.operators.couriers import starting_loads
+from cartwheel.operators.dispatch import MOVE_DDL, choose_couriers
 from cartwheel.operators.fulfilment import STATUSES
 
 ORDER_COMMAND_KINDS = (
@@ -57,6 +59,7 @@ STATE_DDL = (
     "cod_collected boolean, updated_at timestamp, last_seq bigint"
 )
 STATE_FIELDS = [f.split()[0] for f in STATE_DDL.split(", ")]
+_MOVES = f"array<struct<{MOVE_DDL.replace(' ', ':').replace(',:', ',')}>>"
 
 
 def order_commands(feed_requests: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,8 +88,17 @@ def order_commands(feed_requests: DataFrame, items: DataFrame) -> DataFrame:
     return j.select("seq", "ts", "order_id", "command", matched.alias("value"), "actor", "cash", "valid")
 
 
+def _counts(status: Column, delivery: Column, courier: Column) -> Column:
+    """Whether an order is an open delivery of its courier."""
+    is_open = courier.isNotNull() & (delivery != "delivered") & ~status.isin("cancelled", "delivered")
+    return F.coalesce(is_open, F.lit(False))
+
+
 def _step(s: Column, c: Column) -> Column:
-    """One command applied to the running (state, log, rejects) accumulator."""
+    """One command applied to the running (state, log, rejects, moves) accumulator.
+
+    ``chosen_at`` is the seq at which the order's courier was chosen, or null if someone named the courier.
+    """
     st = s["state"]
     cmd, val, actor, ts = c["command"], c["value"], c["actor"], c["ts"]
     courier = st["assigned_delivery_id"]
@@ -137,6 +149,25 @@ def _step(s: Column, c: Column) -> Column:
     def log_row(text: Column, note: Column) -> Column:
         return F.struct(c["seq"].alias("seq"), text.alias("status"), note.alias("note"), ts.alias("created_at"))
 
+    def change(when: Column, step: int, delta: int, courier: Column, chosen_at: Column) -> Column:
+        one = F.array(F.struct(c["seq"], F.lit(step), F.lit(delta).cast("bigint"), courier, chosen_at)).cast(_MOVES)
+        return F.when(when, one).otherwise(F.array().cast(_MOVES))
+
+    nobody, never = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    chosen_at = F.when(auto, c["seq"]).when(assign | take, never).otherwise(s["chosen_at"])
+    before = _counts(st["status"], st["delivery_status"], courier)
+    # An order packed again counts for its old courier while the new one is chosen.
+    packed = auto & _counts(F.lit("ready"), st["delivery_status"], courier)
+    after = _counts(status, delivery, holder)
+    moved = assign | take
+    moves = F.concat(
+        change((packed & ~before) | (~auto & ~moved & after & ~before), 0, 1, courier, s["chosen_at"]),
+        change((moved & before) | (~auto & ~moved & before & ~after), 0, -1, courier, s["chosen_at"]),
+        change(moved & after, 0, 1, holder, never),
+        change(auto, 1, 1, nobody, c["seq"]),
+        change(packed, 2, -1, courier, s["chosen_at"]),
+    )
+
     no_note = F.lit(None).cast("string")
     rows = (
         F.when(admin, F.array(log_row(val, no_note)))
@@ -156,7 +187,24 @@ def _step(s: Column, c: Column) -> Column:
             F.array_append(s["rejects"], F.struct(c["seq"].alias("seq"), reason.alias("reason")))
         ).alias("rejects"),
         (s["applied"] + F.when(ok & applied, 1).otherwise(0)).alias("applied"),
+        F.when(ok, chosen_at).otherwise(s["chosen_at"]).alias("chosen_at"),
+        F.when(ok, F.concat(s["moves"], moves)).otherwise(s["moves"]).alias("moves"),
+    )
+
+
+def _replay_orders(commands: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order's commands, with the couriers that they assume, applied to it: order_id, before and _r."""
+    fields = F.struct("seq", "ts", "command", "value", "actor", "cash", "valid", "auto", F.col("payment_method").alias("method"))
+    per_order = commands.join(orders.select("order_id", "payment_method"), "order_id").groupBy("order_id").agg(F.sort_array(F.collect_list(fields)).alias("cmds"))
+    start = F.struct(
+        F.col("before").alias("state"),
+        F.array().cast("array<struct<seq:bigint,status:string,note:string,created_at:timestamp>>").alias("log"),
+        F.array().cast("array<struct<seq:bigint,reason:string>>").alias("rejects"),
+        F.lit(0).alias("applied"),
+        F.lit(None).cast("bigint").alias("chosen_at"),
+        F.array().cast(_MOVES).alias("moves"),
     )
+    return per_order.join(orders, "order_id").select("order_id", "before", F.aggregate("cmds", start, _step).alias("_r"))
 
 
 def replay(orders: DataFrame, commands: DataFrame, staff: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -167,22 +215,21 @@ def replay(orders: DataFrame, commands: DataFrame, staff: DataFrame) -> tuple[Da
     )
     known = commands.join(o.select("order_id"), "order_id", "left_semi")
     unknown = commands.join(o.select("order_id"), "order_id", "left_anti").select("seq", F.lit("not_found").alias("reason"))
-    ready = known.filter(F.col("valid") & (F.col("command") == "packer_set") & (F.col("value") == "ready"))
-    supplied = greedy_assignment(ready.select("seq"), [F.col("seq").asc()], starting_loads(staff, orders)).select(
-        "seq", F.col("courier_id").alias("auto")
-    )
-    cmds = known.join(supplied, "seq", "left").join(o.select("order_id", F.col("payment_method").alias("method")), "order_id")
-    per_order = cmds.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "ts", "command", "value", "actor", "cash", "valid", "auto", "method"))).alias("cmds")
-    )
-    j = per_order.join(o, "order_id")
-    start = F.struct(
-        F.col("before").alias("state"),
-        F.array().cast("array<struct<seq:bigint,status:string,note:string,created_at:timestamp>>").alias("log"),
-        F.array().cast("array<struct<seq:bigint,reason:string>>").alias("rejects"),
-        F.lit(0).alias("applied"),
-    )
-    folded = j.select("order_id", "before", F.aggregate("cmds", start, _step).alias("_r")).checkpoint(eager=True)
+    loads = starting_loads(staff, orders).checkpoint()
+    packed = F.col("valid") & (F.col("command") == "packer_set") & (F.col("value") == "ready")
+    # Until couriers are chosen, orders are with someone who never does anything.
+    anyone = F.lit(None if loads.isEmpty() else "").cast("string")
+    assumed = known.filter(packed).select("seq", anyone.alias("auto")).checkpoint()
+    folded = _replay_orders(known.join(assumed, "seq", "left"), o).checkpoint()
+    while not loads.isEmpty() and not assumed.isEmpty():
+        chosen = choose_couriers(folded.select(F.explode("_r.moves").alias("m")).select("m.*"), loads)
+        other = chosen.join(assumed, "seq").where("courier != auto").select("seq")
+        again = known.join(other, "seq", "left_semi").select("order_id").distinct().checkpoint()
+        if again.isEmpty():
+            break
+        assumed = chosen.withColumnRenamed("courier", "auto")
+        anew = _replay_orders(known.join(again, "order_id", "left_semi").join(assumed, "seq", "left"), o)
+        folded = folded.join(again, "order_id", "left_anti").unionByName(anew).checkpoint()
     states = folded.select(
         "order_id", "before", F.col("_r.state").alias("after"), F.col("_r.applied").alias("applied")
     )
