@@ -3,13 +3,13 @@
 A save is rejected when its body is not a JSON object, when name, sku, mrp or
 salePrice is falsy, or when its sku is held by another product at that
 moment. Which product holds a sku depends on which earlier saves were
-accepted, so saves are decided in rounds: from the accepted saves, derive
-for every product the seq intervals during which it holds each sku; a save
-is decided when no earlier undecided save could change who holds its sku
-(none sets that sku for another product, none belongs to a product holding
-it, and the product it edits is known). Decided saves are accepted unless
-another product holds their sku. The earliest undecided save is always
-decidable, and saves that share no sku settle in the first round.
+accepted, so saves are decided in rounds. The accepted saves tell for every
+product the seq intervals during which it holds each sku, and an interval is
+certain up to the next undecided save of its product. A save whose sku another
+product certainly holds is rejected, however many other saves want that sku. It
+is accepted if no product may hold the sku and no earlier undecided save wants
+it. The earliest undecided save can always be decided, and a sku takes a few
+rounds for each product that holds it in turn, not for each save that wants it.
 """
 
 from __future__ import annotations
@@ -58,61 +58,60 @@ def parse_saves(saves: DataFrame) -> DataFrame:
     )
 
 
-def _holdings(accepted: DataFrame, products: DataFrame) -> DataFrame:
-    """(product_id, sku, since, until): the seq range in which a product holds a sku."""
-    snap = products.select(F.col("id").alias("product_id"), "sku", F.lit(-1).cast("bigint").alias("since"))
-    saves = accepted.select("product_id", "sku", F.col("seq").alias("since"))
-    per_product = Window.partitionBy("product_id").orderBy("since")
-    return snap.unionByName(saves).select(
-        "product_id", "sku", "since", F.lead("since").over(per_product).alias("until")
-    )
+def _holdings(accepted: DataFrame, waiting: DataFrame, products: DataFrame) -> DataFrame:
+    """(_holder, _hsku, since, until, certain): the seq range in which a product holds a sku.
+
+    Up to the seq ``certain`` no undecided save of the product can end it (null: none follows).
+    """
+    snap = products.select(F.col("id").alias("_holder"), F.col("sku").alias("_hsku"), F.lit(-1).cast("bigint").alias("since"), F.lit(True).alias("_held"))
+    saves = [f.select(F.col("product_id").alias("_holder"), F.col("sku").alias("_hsku"), F.col("seq").alias("since"), F.lit(held).alias("_held")) for f, held in ((accepted, True), (waiting, False))]
+    later = Window.partitionBy("_holder").orderBy(F.col("since").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = lambda held: F.last(F.when(F.col("_held") == held, F.col("since")), ignorenulls=True).over(later)
+    rows = snap.unionByName(saves[0]).unionByName(saves[1])
+    return rows.withColumns({"until": following(True), "certain": following(False)}).filter("_held").drop("_held")
+
+
+def _first_claims(waiting: DataFrame) -> DataFrame:
+    """(_csku, _first, _by, _next): the first undecided save that wants a sku, its product, and the first of another product."""
+    first = waiting.groupBy(F.col("sku").alias("_csku")).agg(F.min(F.struct("seq", "product_id")).alias("f"))
+    first = first.select("_csku", F.col("f.seq").alias("_first"), F.col("f.product_id").alias("_by"))
+    others = waiting.join(first, (F.col("sku") == F.col("_csku")) & (F.col("product_id") != F.col("_by")))
+    return first.join(others.groupBy("_csku").agg(F.min("seq").alias("_next")), "_csku", "left")
 
 
 def _round(parsed: DataFrame, products: DataFrame, state: DataFrame) -> DataFrame:
-    """One round: (seq, state) with newly decided saves set to A or R."""
-    accepted = parsed.join(state.filter(F.col("state") == "A").select("seq"), "seq")
-    waiting = parsed.join(state.filter(F.col("state") == "U").select("seq"), "seq")
+    """One round: (seq, state) with newly decided saves set to A, R or N."""
+    saves = parsed.select("seq", "product_id", "sku", "create").join(state, "seq")
+    accepted, waiting = saves.filter(F.col("state") == "A"), saves.filter(F.col("state") == "U")
     born = products.select(F.col("id").alias("product_id"), F.lit(-1).cast("bigint").alias("_born")).unionByName(
         accepted.filter(F.col("create")).select("product_id", F.col("seq").alias("_born"))
     )
-    pending_create = waiting.filter(F.col("create")).select(F.col("product_id").alias("_pc"), F.col("seq").alias("_pcs"))
-    hold = _holdings(accepted, products).select(
-        F.col("product_id").alias("_holder"), F.col("sku").alias("_hsku"), "since", "until"
+    unborn = waiting.filter(F.col("create")).select("product_id", F.col("seq").alias("_created"))
+    held = waiting.select("seq", "sku", "product_id").join(
+        _holdings(accepted, waiting, products),
+        (F.col("sku") == F.col("_hsku"))
+        & (F.col("_holder") != F.col("product_id"))
+        & (F.col("since") < F.col("seq"))
+        & (F.col("until").isNull() | (F.col("seq") <= F.col("until"))),
     )
-    r = waiting.alias("r")
-    holders_at_r = r.join(
-        hold,
-        (F.col("r.sku") == F.col("_hsku"))
-        & (F.col("_holder") != F.col("r.product_id"))
-        & (F.col("since") < F.col("r.seq"))
-        & (F.col("until").isNull() | (F.col("r.seq") <= F.col("until"))),
-    ).select(F.col("r.seq").alias("seq"), "_holder", "since")
-    blocked = holders_at_r.select("seq").distinct().withColumn("_blocked", F.lit(True))
-    u = waiting.select(F.col("seq").alias("_useq"), F.col("sku").alias("_usku"), F.col("product_id").alias("_uprod"))
-    same_sku = r.join(
-        u, (F.col("_usku") == F.col("r.sku")) & (F.col("_uprod") != F.col("r.product_id")) & (F.col("_useq") < F.col("r.seq"))
-    ).select(F.col("r.seq").alias("seq"))
-    releasing = holders_at_r.join(
-        u, (F.col("_uprod") == F.col("_holder")) & (F.col("_useq") > F.col("since")) & (F.col("_useq") < F.col("seq"))
-    ).select("seq")
-    unborn = r.join(pending_create, (F.col("_pc") == F.col("r.product_id")) & (F.col("_pcs") < F.col("r.seq"))).select(
-        F.col("r.seq").alias("seq")
-    )
-    must_wait = same_sku.unionByName(releasing).unionByName(unborn).distinct().withColumn("_wait", F.lit(True))
-    decided_now = (
+    held = held.groupBy("seq").agg(F.max(F.col("certain").isNull() | (F.col("seq") <= F.col("certain"))).alias("_surely"))
+    wanted_before = F.when(F.col("_by") == F.col("product_id"), F.col("_next")).otherwise(F.col("_first")) < F.col("seq")
+    decided = (
         waiting.join(born, "product_id", "left")
-        .join(blocked, "seq", "left")
-        .join(must_wait, "seq", "left")
+        .join(unborn, "product_id", "left")
+        .join(held, "seq", "left")
+        .join(_first_claims(waiting), F.col("sku") == F.col("_csku"), "left")
         .select(
             "seq",
-            F.when(F.col("_wait").isNotNull(), F.lit("U"))
-            .when(~F.col("create") & ~F.coalesce(F.col("_born") < F.col("seq"), F.lit(False)), F.lit("N"))
-            .when(F.col("_blocked").isNotNull(), F.lit("R"))
-            .otherwise(F.lit("A"))
+            F.when(~F.col("create") & (F.col("_created") < F.col("seq")), "U")
+            .when(~F.col("create") & ~F.coalesce(F.col("_born") < F.col("seq"), F.lit(False)), "N")
+            .when(F.col("_surely"), "R")
+            .when(F.col("_surely").isNotNull() | wanted_before, "U")
+            .otherwise("A")
             .alias("_new"),
         )
     )
-    return state.join(decided_now, "seq", "left").select("seq", F.coalesce("_new", "state").alias("state"))
+    return state.join(decided, "seq", "left").select("seq", F.coalesce("_new", "state").alias("state"))
 
 
 def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,19 +128,8 @@ def apply_product_saves(products: DataFrame, saves: DataFrame) -> tuple[DataFram
         left = still
     accepted_seqs = state.filter(F.col("state") == "A").select("seq")
     accepted = parsed.join(accepted_seqs, "seq")
-    known = products.select(F.col("id").alias("product_id")).unionByName(
-        accepted.filter(F.col("create")).select("product_id")
-    )
-    decided = parsed.join(accepted_seqs.withColumn("_ok", F.lit(True)), "seq", "left").join(
-        known.withColumn("_known", F.lit(True)).distinct(), "product_id", "left"
-    )
-    reason = (
-        F.when(~F.col("parsed"), "bad_body")
-        .when(~F.col("valid"), "missing_field")
-        .when(~F.col("create") & F.col("_known").isNull(), None)
-        .when(F.col("_ok").isNull(), "duplicate_sku")
-    )
-    rejects = decided.select("seq", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    reason = F.when(~F.col("parsed"), "bad_body").when(~F.col("valid"), "missing_field").when(F.col("state") == "R", "duplicate_sku")
+    rejects = parsed.join(state, "seq", "left").select("seq", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
     set_cols = [c for _, c, _ in PRODUCT_FIELDS] + [c for _, c, _, _ in DEFAULTED_FIELDS]
     last = accepted.groupBy("product_id").agg(

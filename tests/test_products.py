@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import products as operator
 from cartwheel.operators.products import apply_product_saves
 from cartwheel.sources.feed import with_body
 from cartwheel.sources.tables import load_table, schema
@@ -49,6 +52,39 @@ def test_sku_is_checked_against_the_holder_at_that_moment(spark):
     assert (created.rating, created.variants, created.popular) == (Decimal("4.5"), "[]", False)
 
 
+def model(products, saves):
+    """Saves one at a time: the sku of every product afterwards, and rejected seqs."""
+    held, rejects = dict(products), set()
+    for seq, target, sku in saves:
+        product = target or f"p_{seq}"
+        if target and target not in held:
+            continue
+        if any(s == sku for p, s in held.items() if p != product):
+            rejects.add(seq)
+        else:
+            held[product] = sku
+    return held, rejects
+
+
+@pytest.mark.parametrize("wanted", ["one", "few"])
+def test_saves_that_want_the_same_sku_equal_the_model(spark, wanted, monkeypatch):
+    rng = random.Random(8)
+    stored = [("p1", "A"), ("p2", "B"), ("p3", "C")]
+    if wanted == "one":
+        saves = [(seq, None, "X") for seq in range(150)]
+    else:
+        saves = [(seq, rng.choice([None, "p1", "p2", "p3", "p9", f"p_{rng.randrange(80)}"]), rng.choice("ABCDEFGH")) for seq in range(120)]
+    products = load_table(spark, _root(), "products").limit(0).unionByName(
+        spark.createDataFrame([(p, "Milk", s) for p, s in stored], "id string, name string, sku string"), allowMissingColumns=True
+    )
+    feed = spark.createDataFrame([_save(seq, target, name="Milk", sku=sku, mrp=2, salePrice=1) for seq, target, sku in saves], FEED)
+    rounds, decide = [], operator._round
+    monkeypatch.setattr(operator, "_round", lambda *args: rounds.append(1) or decide(*args))
+    out, rejects = apply_product_saves(products, with_body(feed))
+    assert ({r.id: r.sku for r in out.collect()}, {r.seq for r in rejects.collect()}) == model(stored, saves)
+    assert wanted != "one" or len(rounds) <= 3
+
+
 def _root():
     import os
 
