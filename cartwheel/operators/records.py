@@ -8,30 +8,13 @@ write wins" a ``min_by``, both aggregated partially before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import json as J
 from cartwheel.functions.text import contains_ci, slug
-from cartwheel.operators.quality import REFERENCES, UNIQUE_KEYS, broken_rules
-
-# Child keys whose rows go with a deleted parent; any other child blocks the delete.
-CASCADES = {
-    ("addresses", "customer_id"),
-    ("order_items", "order_id"),
-    ("order_status_log", "order_id"),
-    ("order_reviews", "order_id"),
-    ("wishlist", "customer_id"),
-    ("wishlist", "product_id"),
-    ("notifications", "customer_id"),
-}
-
-
-def _key_of(name: str) -> str:
-    return next(c for t, c in UNIQUE_KEYS if t == name)
-
+from cartwheel.operators.dependents import dependents, key_of, split_tables
+from cartwheel.operators.quality import UNIQUE_KEYS, broken_rules
 
 def append_rows(target: DataFrame, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Plain insert: (target plus accepted rows, rejects(seq, reason)).
@@ -79,35 +62,21 @@ def delete_rows(
 
     ``requests`` has (seq, key[, owner]); with ``owner`` only the owner's row
     is deleted and someone else's counts as missing. Children on a cascading
-    key go with the parent; a row with any other child is kept and its
-    request rejected as blocked.
+    key go with the parent, and theirs with them; a row is kept and its request
+    rejected as blocked if any other row needs it or a row that would go along.
     """
-    key = _key_of(name)
-    parent = tables[name]
-    cond = requests["key"] == parent[key]
+    key = key_of(name)
+    cond = requests["key"] == tables[name][key]
     if owner:
-        cond = cond & (requests["owner"] == parent[owner])
-    found = requests.join(parent.select(key, *([owner] if owner else [])), cond, "left")
-    missing = found.filter(F.col(key).isNull()).select("seq", F.lit("not_found").alias("reason"))
-    hits = found.filter(F.col(key).isNotNull()).select("seq", F.col(key).alias("_k"))
-    blockers = [
-        tables[child].select(F.col(col).alias("_k")).distinct()
-        for child, col, par, _ in REFERENCES
-        if par == name and child in tables and (child, col) not in CASCADES
-    ]
-    if blockers:
-        blocked_keys = reduce(DataFrame.unionByName, blockers).distinct()
-        blocked = hits.join(blocked_keys, "_k", "left_semi")
-        rejects = missing.unionByName(blocked.select("seq", F.lit("blocked").alias("reason")))
-        gone = hits.join(blocked_keys, "_k", "left_anti").select("_k").distinct()
-    else:
-        rejects, gone = missing, hits.select("_k").distinct()
-    out = dict(tables)
-    out[name] = parent.join(gone, parent[key] == gone["_k"], "left_anti")
-    for child, col, par, _ in REFERENCES:
-        if par == name and child in tables and (child, col) in CASCADES:
-            out[child] = tables[child].join(gone, tables[child][col] == gone["_k"], "left_anti")
-    return out, rejects
+        cond = cond & (requests["owner"] == tables[name][owner])
+    found = requests.join(tables[name].select(key, *([owner] if owner else [])), cond, "left").select("seq", F.col(key).alias("root")).distinct().checkpoint()
+    hits = found.filter(F.col("root").isNotNull())
+    reached, needed = dependents(tables, name, hits.select("root"))
+    needed = needed.checkpoint()
+    missing = found.filter(F.col("root").isNull()).select("seq", F.lit("not_found").alias("reason"))
+    rejects = missing.unionByName(hits.join(needed, "root", "left_semi").select("seq", F.lit("blocked").alias("reason")))
+    gone = hits.join(needed, "root", "left_anti").select("root").distinct()
+    return {t: stay for t, (stay, _) in split_tables(tables, name, reached, gone).items()}, rejects
 
 
 def lookup_records(df: DataFrame, requests: DataFrame, key: str = "id", owner: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import json as J
-from cartwheel.operators import deletions, maintenance
+from cartwheel.operators import deletions, maintenance, retention
 from cartwheel.sinks import Publication
-from cartwheel.sources.tables import load_table
+from cartwheel.sources.tables import load_table, load_tables
 
 
 def _requests(spark: SparkSession, root: str, action: str | list[str], entity: str | None = None) -> DataFrame:
@@ -65,6 +65,22 @@ def run_delete_store_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_archive_orders(spark: SparkSession, root: str, as_of: str = "2026-08-24", days: int = 60) -> DataFrame:
+    """Move old, finished orders with their lines and history to an archive; return the outcome of each.
+
+    The live tables and the archive, divided by month, are published together: readers
+    see both or neither, so an interrupted run loses and doubles nothing.
+    """
+    outcomes, live, archive = retention.archive_orders(load_tables(spark, root, [*retention.PARTS, "refunds"]), as_of, days)
+    pub = Publication(spark, "archive_orders")
+    path = pub.write("outcomes", outcomes)
+    for name in retention.PARTS:
+        pub.write(name, live[name])
+        pub.write(f"archive/{name}", archive[name], partition_by=["month"])
+    pub.commit()
+    return spark.read.parquet(path)
+
+
 def run_conform_old_records(spark: SparkSession, root: str) -> DataFrame:
     """Bring extracts of an earlier version of the store to the current schemas.
 

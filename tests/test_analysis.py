@@ -5,11 +5,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cartwheel.operators import analysis, people, promotions
+from cartwheel.operators import analysis, people, promotions, retention
 from cartwheel.plans import analysis as analysis_jobs
 from cartwheel.plans import maintenance as maintenance_jobs
 from cartwheel.plans import people as people_jobs
 from cartwheel.plans import promotions as promotion_jobs
+from cartwheel.sinks import latest_run
+from cartwheel.sources.tables import load_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -18,6 +20,7 @@ CASES = [
     (analysis_jobs.run_stage_durations, analysis.STAGE_DURATIONS_SQL),
     (analysis_jobs.run_reorder_plan, analysis.REORDER_PLAN_SQL),
     (analysis_jobs.run_refund_reconciliation, analysis.REFUND_RECONCILIATION_SQL),
+    (maintenance_jobs.run_archive_orders, retention.ARCHIVE_ORDERS_SQL),
     (promotion_jobs.run_append_coupons, promotions.APPEND_COUPONS_SQL),
     (people_jobs.run_checkout_addresses, people.CHECKOUT_ADDRESSES_SQL),
     (people_jobs.run_mark_notifications_read, people.MARK_NOTIFICATIONS_READ_SQL),
@@ -31,6 +34,21 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_archive_and_live_tables_are_the_rows_before(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    archived = {r.order_id for r in maintenance_jobs.run_archive_orders(spark, root).filter("outcome = 'archived'").collect()}
+    run = latest_run(spark, "archive_orders")
+    assert archived
+    for name, key in (("shop_orders", "id"), ("order_items", "order_id"), ("order_status_log", "order_id")):
+        before, live, archive = load_table(spark, root, name), spark.read.parquet(f"{run}/{name}"), spark.read.parquet(f"{run}/archive/{name}")
+        assert archive.where("month > '2026-06'").isEmpty()
+        archive = archive.drop("month")
+        both = live.unionByName(archive)
+        assert both.exceptAll(before).isEmpty() and before.exceptAll(both).isEmpty()
+        assert {r[key] for r in archive.select(key).collect()} <= archived and not archived & {r[key] for r in live.select(key).collect()}
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_deletions_equal_one_at_a_time_deletes(spark, request, folder):
     root = request.getfixturevalue(folder)

@@ -66,6 +66,25 @@ def test_delete_cascades_to_owned_children_and_is_blocked_by_orders(spark):
     assert {r.seq: r.reason for r in rejects.collect()} == {2: "blocked", 3: "not_found"}
 
 
+def test_delete_follows_keys_from_table_to_table(spark):
+    tables = {
+        "shop_orders": spark.createDataFrame([("o1", "c1"), ("o2", "c1"), ("o3", "c2")], "id string, customer_id string"),
+        "order_items": spark.createDataFrame([(1, "o1", "p1"), (2, "o2", "p1"), (2, "o3", "p1"), (3, None, "p1")], "id bigint, order_id string, product_id string"),
+        "order_status_log": spark.createDataFrame([(1, "o1"), (1, "o1"), (2, "o2")], "id bigint, order_id string"),
+        "refunds": spark.createDataFrame([("r1", "o2"), ("r2", None)], "id string, order_id string"),
+    }
+    requests = spark.createDataFrame([(1, "o1"), (2, "o2"), (3, "o3"), (4, "o3")], "seq bigint, key string")
+    out, rejects = records.delete_rows(tables, "shop_orders", requests)
+    assert [r.id for r in out["shop_orders"].collect()] == ["o2"]
+    assert sorted((r.id, r.order_id) for r in out["order_items"].collect()) == [(2, "o2"), (3, None)]
+    assert [r.order_id for r in out["order_status_log"].collect()] == ["o2"] and out["refunds"].count() == 2
+    assert {r.seq: r.reason for r in rejects.collect()} == {2: "blocked"}
+    # A customer's addresses go along, but the orders stand in the way.
+    tables |= {"customers": spark.createDataFrame([("c1",), ("c9",)], "id string"), "addresses": spark.createDataFrame([("a1", "c9"), ("a2", "c1")], "id string, customer_id string")}
+    out, rejects = records.delete_rows(tables, "customers", spark.createDataFrame([(1, "c1"), (2, "c9")], "seq bigint, key string"))
+    assert [r.id for r in out["addresses"].collect()] == ["a2"] and [r.reason for r in rejects.collect()] == ["blocked"]
+
+
 def test_owner_scoped_lookup_treats_someone_elses_row_as_missing(spark):
     addresses = spark.createDataFrame([("a1", "c1"), ("a2", "c2")], "id string, customer_id string")
     requests = spark.createDataFrame([(1, "a1", "c1"), (2, "a2", "c1")], "seq bigint, key string, owner string")
