@@ -28,7 +28,7 @@ def like_pattern(search: str) -> str:
     A backslash escapes the next character, as in PostgreSQL; one before an
     ordinary character is dropped, since Spark refuses that escape.
     """
-    cleaned = re.sub(r"\\(?![%_\\])", "", search)
+    cleaned = re.sub(r"\\(.?)", lambda m: m[0] if m[1] and m[1] in "%_\\" else m[1], search, flags=re.DOTALL)
     return f"%{cleaned}%"
 
 

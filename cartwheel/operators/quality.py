@@ -120,13 +120,16 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def violation_counts(rows: DataFrame, keys: DataFrame, refs: DataFrame) -> DataFrame:
-    """(table, rule family, violations) from the three check outputs."""
+def violation_counts(tags: DataFrame) -> DataFrame:
+    """(table, rule family, violations) from (table, key, rule), one row for each rule that a row breaks.
+
+    A row rule counts once per key that breaks it; key and reference rules count every row.
+    """
     family = F.regexp_extract("rule", r"^([a-z_]+)", 1)
-    r = rows.groupBy("table", family.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
-    k = keys.groupBy("table").agg(F.sum("n").alias("violations")).select("table", F.lit("duplicate_key").alias("rule"), "violations")
-    o = refs.groupBy("table").agg(F.sum("n").alias("violations")).select("table", F.lit("orphan").alias("rule"), "violations")
-    return r.unionByName(k).unionByName(o).select("table", "rule", F.col("violations").cast("bigint"))
+    once = family.isin("duplicate_key", "orphan")
+    counted = tags.groupBy("table", family.alias("family"), "rule", F.when(~once, F.struct("key")).alias("key")).agg(F.count("*").alias("n"))
+    n = F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(1))
+    return counted.groupBy("table", F.col("family").alias("rule")).agg(n.cast("bigint").alias("violations"))
 
 
 def tag_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import fulfilment
+from cartwheel.operators.checkout import id_base
 from cartwheel.sinks import Publication
 from cartwheel.sources.feed import requests
 from cartwheel.sources.tables import load_table
@@ -17,6 +18,8 @@ def run_apply_admin_status_commands(spark: SparkSession, root: str) -> DataFrame
     state, log, rejects = fulfilment.apply_admin_status_commands(
         requests(feed, ("order_status", "order_cancel")), load_table(spark, root, "shop_orders")
     )
+    # New rows are numbered on from the log's largest id.
+    log = log.withColumn("id", F.col("id") + id_base(load_table(spark, root, "order_status_log")))
     pub = Publication(spark, "apply_admin_status_commands")
     path = pub.write("orders", state)
     pub.write("order_status_log", log)

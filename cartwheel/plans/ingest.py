@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from cartwheel.operators import ingest
 from cartwheel.operators.orders import lines_by_order
 from cartwheel.sinks import Publication
-from cartwheel.sources.tables import STORE_TABLES, load_tables
+from cartwheel.sources.tables import STORE_TABLES, check_files, load_tables
 
 
 def run_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Read every store table with its declared schema (failing on a mismatch),
     publish an unchanged typed copy of each, and report rows and distinct keys."""
     tables = load_tables(spark, root, STORE_TABLES)
+    for name in tables:
+        check_files(spark, root, name)
     pub = Publication(spark, "snapshot_ingest")
     copies = {name: pub.write(name, df) for name, df in tables.items()}
     summary = ingest.snapshot_summary({name: spark.read.parquet(path) for name, path in copies.items()})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,29 +31,21 @@ def run_check_references(spark: SparkSession, root: str) -> DataFrame:
 def run_nightly_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """All checks in one job; quarantine offending rows tagged with their rules, publish the clean rest.
 
-    Each table is written once, partitioned by ``quarantined``: the ``true``
-    folder is the quarantine (rows unchanged, plus ``_table`` and ``_rule``),
-    the ``false`` folder the clean remainder.
+    ``quarantine/<table>`` has the rows that break a rule, unchanged, with ``_table``
+    and ``_rule``; ``clean/<table>`` has all others with the table's own columns. The
+    violations are counted from the quarantine.
     """
     tables = _tables(spark, root)
-    counts = quality.violation_counts(
-        quality.check_rows(tables), quality.check_keys(tables), quality.check_references(tables)
-    )
     pub = Publication(spark, "nightly_quality_audit")
-    for name in tables:
-        tagged = quality.tag_rows(tables, name)
-        # One pass per table: offending rows land under quarantined=true with
-        # their rules, the clean remainder under quarantined=false.
-        pub.write(
-            f"rows/{name}",
-            tagged.select(
-                *tables[name].columns,
-                F.lit(name).alias("_table"),
-                F.col("_rules").alias("_rule"),
-                (F.size("_rules") > 0).alias("quarantined"),
-            ),
-            partition_by=["quarantined"],
-        )
-    path = pub.write("violations", counts)
+    tags = []
+    for name, table in tables.items():
+        tagged = quality.tag_rows(tables, name).persist()
+        broken = F.size("_rules") > 0
+        path = pub.write(f"quarantine/{name}", tagged.filter(broken).select(*table.columns, F.lit(name).alias("_table"), F.col("_rules").alias("_rule")))
+        pub.write(f"clean/{name}", tagged.filter(~broken).select(*table.columns))
+        tagged.unpersist()
+        rows = spark.read.parquet(path)
+        tags.append(rows.select(F.lit(name).alias("table"), quality.key_text(rows).alias("key"), F.explode("_rule").alias("rule")))
+    path = pub.write("violations", quality.violation_counts(reduce(DataFrame.unionByName, tags)))
     pub.commit()
     return spark.read.parquet(path)

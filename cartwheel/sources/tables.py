@@ -8,8 +8,15 @@ from the declaration fails the read instead of being coerced.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.session import ensure_checkpoint_dir
@@ -120,13 +127,28 @@ def check_schema(found: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: expected {want}; missing {missing}, unexpected {extra}")
 
 
+def file_columns(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(file, columns): the columns that each Parquet file has, read from its own footer in tasks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = []
+            for uri in batch.column(0).to_pylist():
+                system, place = fs.FileSystem.from_uri(unquote(re.sub("^s3[an]:", "s3:", uri)))
+                names.append(pq.read_schema(place, filesystem=system).names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.string()))], names=["file", "columns"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    return listed.mapInArrow(read, "file string, columns array<string>")
+
+
 def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Typed scan of one store table.
 
     With ``strict`` the schemas of all files are merged first (a distributed read
     of their footers) and compared with the declared one, so an extra or retyped
-    column in any file fails loudly. A column that only some files lack can't be
-    told from one full of NULLs this way; the NOT NULL checks find it.
+    column in any file fails loudly. ``check_files`` also finds a column that only
+    some files lack, which reads as NULL otherwise.
     """
     # Jobs checkpoint their intermediate results; make sure the session names a folder.
     ensure_checkpoint_dir(spark)
@@ -136,5 +158,17 @@ def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     return spark.read.schema(schema(name)).parquet(path)
 
 
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Fail if a file of a table lacks a declared column."""
+    files = spark.read.parquet(table_path(root, name)).inputFiles()
+    if len(files) < 2:
+        return  # the schema that load_table compares is this file's
+    wanted = F.array(*(F.lit(f.name) for f in schema(name).fields))
+    lacking = file_columns(spark, files).select("file", F.array_except(wanted, "columns").alias("missing")).where("size(missing) > 0")
+    found = lacking.orderBy("file").limit(5).collect()
+    if found:
+        raise SchemaMismatch(f"{name}: " + "; ".join(f"{r.file} lacks {', '.join(r.missing)}" for r in found))
+
+
 def load_tables(spark: SparkSession, root: str, names: tuple[str, ...] | list[str]) -> dict[str, DataFrame]:
     return {n: load_table(spark, root, n) for n in names}

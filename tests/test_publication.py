@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from cartwheel.plans.fulfilment import run_apply_admin_status_commands
+from cartwheel.plans.quality import run_nightly_quality_audit
 from cartwheel.plans.reports import run_end_of_day_reports
 from cartwheel.sinks import Publication, latest_run
+from cartwheel.sources.tables import SchemaMismatch, check_files, load_table, schema
 
 
 def test_the_newest_committed_run_wins_and_an_uncommitted_one_is_ignored(spark, tmp_path):
@@ -43,6 +49,43 @@ def test_end_of_day_reports_publish_every_report_under_the_day(spark, sf_dir, tm
         spark.conf.unset("cartwheel.workspace")
 
 
+def test_a_file_that_lacks_a_column_is_found(spark, tmp_path):
+    whole = spark.createDataFrame([("b1", "Acme")], "id string, name string").select(*[F.lit("x").cast(f.dataType).alias(f.name) if f.name not in ("created_at", "updated_at") else F.current_timestamp().alias(f.name) for f in schema("brands").fields])
+    whole.coalesce(1).write.parquet(f"{tmp_path}/brands.parquet")
+    check_files(spark, str(tmp_path), "brands")
+    whole.coalesce(1).write.mode("append").parquet(f"{tmp_path}/brands.parquet")
+    check_files(spark, str(tmp_path), "brands")
+    whole.drop("name").coalesce(1).write.mode("append").parquet(f"{tmp_path}/brands.parquet")
+    with pytest.raises(SchemaMismatch, match="lacks name"):
+        check_files(spark, str(tmp_path), "brands")
+
+
+def test_the_audit_keeps_every_row_once_with_its_own_columns(spark, odd_dir, tmp_path):
+    spark.conf.set("cartwheel.workspace", str(tmp_path))
+    try:
+        run_nightly_quality_audit(spark, odd_dir)
+        folder = latest_run(spark, "nightly_quality_audit")
+    finally:
+        spark.conf.unset("cartwheel.workspace")
+    for name in ("products", "order_items", "order_status_log"):
+        before, clean, broken = load_table(spark, odd_dir, name), spark.read.parquet(f"{folder}/clean/{name}"), spark.read.parquet(f"{folder}/quarantine/{name}")
+        assert clean.columns == before.columns and broken.columns == [*before.columns, "_table", "_rule"]
+        both = clean.unionByName(broken.drop("_table", "_rule"))
+        assert both.exceptAll(before).isEmpty() and before.exceptAll(both).isEmpty()
+        assert name != "products" or not broken.isEmpty()
+
+
+def test_admin_log_rows_get_new_ids(spark, sf_dir, tmp_path):
+    spark.conf.set("cartwheel.workspace", str(tmp_path))
+    try:
+        applied = run_apply_admin_status_commands(spark, sf_dir).agg(F.sum("commands")).first()[0]
+        log = spark.read.parquet(f"{latest_run(spark, 'apply_admin_status_commands')}/order_status_log")
+    finally:
+        spark.conf.unset("cartwheel.workspace")
+    assert log.select("id").distinct().count() == applied
+    assert log.join(load_table(spark, sf_dir, "order_status_log"), "id").isEmpty()
+
+
 def test_exported_documents_are_camel_case_with_explicit_nulls(spark, sf_dir, tmp_path):
     import glob
     import json

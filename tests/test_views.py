@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.functions.text import contains_ci
 from cartwheel.operators import catalog, couriers, orders
 from cartwheel.plans import catalog as catalog_jobs
 from cartwheel.plans import couriers as courier_jobs
@@ -46,3 +48,11 @@ def test_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_backslashes_in_a_search_are_read_in_pairs(spark):
+    names = ["a\\b", "ab", "a%b", "a\\\\b"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    found = lambda search: [r.name for r in df.where(contains_ci(F.col("name"), search)).collect()]
+    assert found("a\\\\b") == ["a\\b"]
+    assert found("a\\b") == ["ab"] and found("a\\%b") == ["a%b"] and found("a\\") == names
