@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.order import exclusive_running_sums
 from cartwheel.operators import checkout
 from cartwheel.plans import checkout as jobs
+from cartwheel.sinks import latest_run
 from cartwheel.sources.feed import with_body
+from cartwheel.sources.tables import load_table
 from tests.oracle import assert_same
 
 TS = dt.datetime(2026, 8, 26, 10, 0, tzinfo=dt.timezone.utc)
@@ -167,6 +171,48 @@ def test_checkout_batch_places_every_accepted_cart_once(spark, sf_dir):
     assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
 
 
+def test_placed_orders_and_used_stock_follow_from_the_accepted_carts(spark, sf_dir):
+    """The rows of placed orders and what they use up, built one cart at a time."""
+    i = jobs.load_checkout(spark, sf_dir)
+    prices = {r.seq: r for r in checkout.price_carts(i.carts, i.addresses, i.slots, i.products, i.coupons).collect()}
+    priced = checkout.price_carts(i.carts, i.addresses, i.slots, i.products, i.coupons)
+    accepted = sorted(r.seq for r in checkout.admit_carts(priced, i.carts, i.products).collect() if r.accepted)
+    carts, lines = {r.seq: r for r in i.carts.collect()}, {}
+    for r in checkout.cart_lines(i.carts).collect():
+        lines.setdefault(r.seq, []).append(r)
+    by_id = lambda df: {r.id: r for r in df.collect()}
+    products, coupons, addresses, slots = map(by_id, (i.products, i.coupons, i.addresses, i.slots))
+    customers, stored = by_id(load_table(spark, sf_dir, "customers")), load_table(spark, sf_dir, "shop_orders")
+    number = max(int(r.id[3:]) for r in stored.select("id").collect() if re.fullmatch(r"ORD\d+", r.id))
+    text = lambda v: "null" if v is None else v
+    want, sold, used = {}, Counter(), Counter()
+    for k, seq in enumerate(accepted, 1):
+        cart, price = carts[seq], prices[seq]
+        a, c, coupon = addresses[cart.address_id], customers.get(cart.customer_id), coupons.get(price.coupon_id)
+        where = f"{text(a.house)}, {text(a.area)}, {text(a.city)}, {text(a.state)} - {text(a.pincode)}"
+        want[seq] = (
+            f"ORD{number + k}", cart.customer_id, c and c.name, c and c.mobile, where, slots[cart.slot_id].label, price.subtotal, price.discount,
+            coupon and coupon.code, price.total, "pending" if cart.payment_method == "cod" else "success", "confirmed", "new", cart.ts,
+        )
+        for r in lines[seq]:
+            sold[r.product_id] += r.quantity
+        if coupon:
+            used[coupon.id] += 1
+    placed = jobs.run_place_orders(spark, sf_dir)
+    columns = ["id", "customer_id", "customer_name", "customer_mobile", "address_text", "slot_label", "subtotal", "discount", "coupon_code", "total", "payment_status", "status", "packer_status", "created_at"]
+    assert {r.seq: tuple(r[c] for c in columns) for r in placed.collect()} == want and want
+
+    folder = latest_run(spark, "place_orders")
+    new = spark.read.parquet(f"{folder}/orders").join(placed.select("id"), "id", "left_semi")
+    assert new.where("cod_collected = false AND reviewed = false AND updated_at = created_at").count() == len(want)
+    frozen = Counter((r.order_id, r.product_id, r.qty, r.name, r.price) for r in spark.read.parquet(f"{folder}/order_items").collect())
+    assert frozen == Counter((want[s][0], r.product_id, r.quantity, products[r.product_id].name, products[r.product_id].sale_price) for s in want for r in lines[s])
+
+    changes = {(r.kind, r.id): (r.before, r.after) for r in jobs.run_consume_stock_and_coupons(spark, sf_dir).collect()}
+    stock = {("product", p): (products[p].stock, products[p].stock - n) for p, n in sold.items()}
+    assert changes == stock | {("coupon", c): (coupons[c].used_count, coupons[c].used_count + n) for c, n in used.items()}
+
+
 def test_distributed_positions_equal_a_plain_window_with_a_hot_group(spark):
     from pyspark.sql import Window
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import couriers, people
 from cartwheel.plans import people as people_jobs
+from cartwheel.plans.fulfilment import run_expand_reviews
 from cartwheel.sources.feed import requests
 from cartwheel.sources.tables import load_table
 
@@ -92,7 +95,9 @@ def address_model(snapshot, rows):
         if b is None:
             continue
         if r.target_id is None:
-            aid = "a" + str(r.seq)
+            aid = f"a_{r.seq}"
+            if aid in book:
+                continue
             rec = {"id": aid, "customer_id": r.actor_id, "created_at": r.ts}
         else:
             rec = book.get(r.target_id)
@@ -123,6 +128,63 @@ def test_address_changes_equal_the_model_on_the_feed(spark, sf_dir):
     assert got == want
 
 
+def test_a_new_address_needs_a_free_id(spark):
+    t = dt.datetime(2026, 8, 26, 9, 0, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame([("a_1", "c1"), ("a_9", "c1")], "id string, customer_id string")
+    stored = load_table(spark, _small(), "addresses").limit(0).unionByName(stored, allowMissingColumns=True)
+    saves = [(1, None), (2, None), (3, "a_2"), (4, "a_5"), (5, None), (6, "a_9")]
+    rows = [(seq, t, "address_save", "c2" if seq != 6 else "c1", target, None, json.dumps({"house": str(seq)})) for seq, target in saves]
+    out, rejects = people.apply_address_changes(stored, requests(spark.createDataFrame(rows, FEED), "address_save"))
+    assert {r.id: (r.customer_id, r.house) for r in out.collect()} == {"a_1": ("c1", None), "a_2": ("c2", "3"), "a_5": ("c2", "5"), "a_9": ("c1", "6")}
+    assert {r.seq: r.reason for r in rejects.collect()} == {1: "id_taken", 4: "not_found"}
+
+
+def _small():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def customer_model(customers, rows, valid):
+    """Logins one at a time: {id: (mobile, name, created, updated_at)} of created or changed customers."""
+    known, ids, changed = {c.mobile: [c.id, c.name, False] for c in customers}, {c.id for c in customers}, {}
+    for r in rows:
+        b = _body(r.body)
+        if r.seq not in valid or b is None or _txt(b.get("purpose")) != "login" or not _txt(b.get("mobile")) or not _txt(b.get("otp")):
+            continue
+        mobile, name = _txt(b["mobile"]), b.get("name") if isinstance(b.get("name"), str) else None
+        if mobile not in known:
+            if f"c_{r.seq}" in ids:
+                continue
+            known[mobile] = [f"c_{r.seq}", name or "Customer", True]
+        elif name and not known[mobile][1]:
+            known[mobile][1] = name
+        else:
+            continue
+        own = known[mobile]
+        changed[own[0]] = (mobile, own[1], own[2], r.ts)
+    return changed
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_registered_customers_equal_the_model(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    rows = _distinct_feed(spark, root, ["otp_issue", "otp_verify"])
+    valid = {r.seq for r in people_jobs.run_login_code_audit(spark, root).collect() if r.valid}
+    want = customer_model(load_table(spark, root, "customers").collect(), rows, valid)
+    got = people_jobs.run_register_customers(spark, root)
+    assert {r.id: (r.mobile, r.name, r.created, r.updated_at) for r in got.collect()} == want and want
+
+
+def test_a_login_whose_id_is_taken_creates_nobody(spark):
+    t = dt.datetime(2026, 8, 26, 9, 0)
+    stored = load_table(spark, _small(), "customers").limit(0).unionByName(
+        spark.createDataFrame([("c_1", "600", None), ("c9", "601", "")], "id string, mobile string, name string"), allowMissingColumns=True
+    )
+    logins = spark.createDataFrame([(1, t, "700", "A"), (2, t, "700", "B"), (3, t, "601", ""), (4, t, "601", "C")], "seq bigint, ts timestamp, mobile string, name string")
+    changed, after = people.register_customers(stored, logins)
+    assert {(r.id, r.mobile, r.name, r.created) for r in changed.collect()} == {("c_2", "700", "B", True), ("c9", "601", "C", False)}
+    assert sorted(r.id for r in after.collect()) == ["c9", "c_1", "c_2"]
+
+
 def _orders_and_staff(spark, loads, pool):
     t0 = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
     staff = spark.createDataFrame(
@@ -193,3 +255,33 @@ def test_codes_are_independent_across_quiet_gaps(spark):
     got = {r.seq: (r.code_seq, r.valid) for r in people.login_code_audit(feed).collect()}
     want = {s: (v[1], v[2]) for s, v in login_model(sorted(feed.collect(), key=lambda r: r.seq)).items()}
     assert got == want == {2: (1, True), 4: (3, False), 5: (3, True), 7: (6, True)}
+
+
+def review_model(orders, items, rows):
+    """Review submissions one at a time: {id: (order, customer, product, name, rating, comment)}."""
+    lines, reviewed, out = {}, {o.id for o in orders.values() if o.reviewed}, {}
+    for r in sorted(items, key=lambda r: r.id):
+        lines.setdefault(r.order_id, []).append(r)
+    for r in rows:
+        b, o = _body(r.body), orders.get(r.target_id)
+        if b is None or o is None or o.customer_id != r.actor_id or o.status != "delivered" or o.id in reviewed:
+            continue
+        ratings = b.get("productRatings") if isinstance(b.get("productRatings"), list) else []
+        if any(not isinstance(e, dict) or type(e.get("rating")) is not int or not 1 <= e["rating"] <= 5 for e in ratings):
+            continue
+        reviewed.add(o.id)
+        for e in ratings:
+            k = e.get("index")
+            if type(k) is int and 0 <= k < len(lines.get(o.id, [])):
+                line = lines[o.id][k]
+                out.setdefault(f"rv_{r.seq}_{k}", (o.id, r.actor_id, line.product_id, line.name, e["rating"], _txt(b.get("comment"))))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_reviews_equal_the_model(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    orders = {o.id: o for o in load_table(spark, root, "shop_orders").collect()}
+    want = review_model(orders, load_table(spark, root, "order_items").collect(), _distinct_feed(spark, root, ["review_submit"]))
+    got = run_expand_reviews(spark, root)
+    assert {r.id: (r.order_id, r.customer_id, r.product_id, r.product_name, r.rating, r.comment) for r in got.collect()} == want and want
