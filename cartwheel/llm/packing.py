@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as tx
-from cartwheel.llm.tokens import PieceEncoder, _encoder
+from cartwheel.llm.tokens import TaskEncoder
 from cartwheel.session import ensure_checkpoint_dir
 
 
@@ -126,8 +126,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     ``task`` and ``place`` number the pieces of equal length within a task.
     """
 
+    encoder = TaskEncoder(tokenizer)
+
     def run(text: pa.Array) -> list:
-        own: PieceEncoder = _encoder(tokenizer)
+        own = encoder.get()
         begin, length, first = own.encode(text)
         ids, to = own.ids(begin, length), np.r_[0, np.cumsum(length)][first]
         rows = []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; arrays of a task take about 100 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -56,19 +56,23 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of the hash base and of its inverse modulo 2**64, kept for slices of the usual size."""
 
-    size = 0
+    kept: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > cls.size:
-            cls.size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-            cls.up, cls.down = (
-                np.cumprod(np.r_[np.uint64(1), np.full(cls.size - 1, base, np.uint64)])
-                for base in (_BASE, pow(_BASE, -1, 1 << 64))
-            )
-        return cls.up[:n], cls.down[:n]
+        usual = SLICE_BYTES + (SLICE_BYTES >> 2)
+        if n > usual:
+            return cls._computed(n)
+        if cls.kept is None:
+            cls.kept = cls._computed(usual)
+        return cls.kept[0][:n], cls.kept[1][:n]
+
+    @staticmethod
+    def _computed(n: int) -> tuple[np.ndarray, np.ndarray]:
+        up, down = (np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        return up, down
 
 
 powers = _Powers.upto
@@ -218,5 +222,6 @@ def annotate(
             for part in slices(batch, len(kept)):
                 columns = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(part.column(len(kept)))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     return source.mapInArrow(run, schema)

@@ -168,8 +168,10 @@ def count_tokens(
     no bytes, no tokens. Input columns named like a result are replaced.
     """
 
+    encoder = TaskEncoder(tokenizer)
+
     def count(text: pa.Array) -> list:
-        own = _encoder(tokenizer)
+        own = encoder.get()
         _, offsets = tx.utf8(text)
         size = np.diff(offsets)
         long = size > huge
@@ -182,9 +184,17 @@ def count_tokens(
     return tx.annotate(docs, count, "n_bytes bigint, n_tokens bigint, over_limit boolean", text, keep)
 
 
-@functools.cache
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+class TaskEncoder:
+    """An encoder that each task makes when it needs one and gives back, with its tables, when it ends."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.own: PieceEncoder | None = None
+
+    def get(self) -> PieceEncoder:
+        if self.own is None:
+            self.own = PieceEncoder(self.path)
+        return self.own
 
 
 def run_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
