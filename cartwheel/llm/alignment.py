@@ -221,7 +221,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class KnownSegments:
     """Aligns segments, and keeps what it found for up to about ``most`` of them."""
 
-    def __init__(self, aligner: PairAligner, most: int = 300_000):
+    def __init__(self, aligner: PairAligner, most: int = 500_000):
         self.aligner, self.most = aligner, most
         self._forget()
 
@@ -308,10 +308,12 @@ def align_tokens(docs: DataFrame, a: str, b: str, text: str = "text", key: str =
     schema = StructType([StructField("block", LongType()), StructField("_key", ArrayType(kind)), *lists.fields])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tx.give_back_memory()
         known, number = KnownSegments(_aligner(a, b)), itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in tx.slices(batch, 0):
                 found = _block(known, part.column(0))
+                tx.give_back_memory()
                 keys = part.column(1)
                 columns = [pa.array([next(number)]), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)]
                 for name, t in kinds.items():

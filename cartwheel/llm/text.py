@@ -7,6 +7,7 @@ count and sort words without creating Python strings.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -199,6 +200,14 @@ def with_keys(rows: DataFrame, keys: DataFrame, column: str, most: int = 2_000_0
     return rows.join(F.broadcast(keys) if keys.count() <= most else keys, column, "left_semi")
 
 
+def give_back_memory() -> None:
+    """Return what a Python worker has freed to the system: it lives on for other tasks, beside other workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
+    if trim:
+        trim(0)
+
+
 def annotate(
     docs: DataFrame,
     function: Callable[[pa.Array], list],
@@ -218,10 +227,11 @@ def annotate(
     schema = StructType([*source.select(*(f"`{c}`" for c in kept)).schema.fields, *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
             for part in slices(batch, len(kept)):
                 columns = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(part.column(len(kept)))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=schema.names)
-        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
+        give_back_memory()
 
     return source.mapInArrow(run, schema)
