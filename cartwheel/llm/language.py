@@ -16,12 +16,14 @@ from cartwheel.llm import text as tx
 from cartwheel.llm.learning import bounded_sample, in_fold
 
 UNKNOWN = "und"
+#: Stands for anything between words. Not 0, or " a" would have the code of "a".
+GAP = 1
 
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """By code point: itself for letters, 0 for anything else."""
-    return np.fromiter((i * chr(i).isalpha() for i in range(0x110000)), np.uint64, 0x110000)
+    """By code point: itself for letters, GAP for anything else."""
+    return np.fromiter((i if chr(i).isalpha() else GAP for i in range(0x110000)), np.uint64, 0x110000)
 
 
 def _grams(text: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -36,10 +38,10 @@ def _grams(text: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     codes = _letters()[np.frombuffer(data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)]
     found = []
     for low, high in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-        one = np.r_[np.uint64(0), codes[low:high], np.uint64(0)]
+        one = np.r_[np.uint64(GAP), codes[low:high], np.uint64(GAP)]
         a, b, c = one[:-2], one[1:-1], one[2:]
-        letter = b > 0
-        two = (one[:-1] << np.uint64(21) | one[1:])[(one[:-1] > 0) | (one[1:] > 0)]
+        letter = b > GAP
+        two = (one[:-1] << np.uint64(21) | one[1:])[(one[:-1] > GAP) | (one[1:] > GAP)]
         three = (a << np.uint64(42) | b << np.uint64(21) | c)[letter]
         found.append(np.sort(np.concatenate([b[letter], two, three])))
     return np.fromiter((len(x) > 0 for x in found), bool, len(found)), found
@@ -68,7 +70,8 @@ class Profiles:
         one half for a tie, 1 for a perfect match.
         """
         own, counts = _counted(grams)
-        order = np.argsort(np.uint16(65535) - np.minimum(counts, 65535).astype(np.uint16), kind="stable")[: self.size]
+        top = counts.max(initial=0)  # numpy sorts small types much faster
+        order = np.argsort((top - counts).astype(np.min_scalar_type(top)), kind="stable")[: self.size]
         at = np.minimum(np.searchsorted(self.grams, own[order]), len(self.grams) - 1)
         there = (self.grams[at] == own[order]) & (self.ranks[:, at] < self.size)
         distance = np.where(there, np.abs(self.ranks[:, at] - np.arange(len(order))), self.size).sum(axis=1)

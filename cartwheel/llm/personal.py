@@ -9,10 +9,10 @@ is reported at its place in the source.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +26,8 @@ Span = tuple[str, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# Patterns enter a run of digits or spaces only at its start and give none of it back, so long runs take linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -36,17 +37,16 @@ LOOKALIKES = dict(zip("аАВеЕіІјЈКМНоОрРсСТуУхХѕЅΑΒΕ
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 _WORDS = "|".join(SPELLED)
-_BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
+_BRACKETED = r"(?:(?<!\s)\s++)?[\[({{<]\s*+{}\s*+[\])}}>]\s*+"
 _AT, _DOT = _BRACKETED.format("(?:at|@)"), _BRACKETED.format(r"(?:dot|\.)")
 _DISGUISE = re.compile(
-    rf"(?P<at>{_AT}|(?<=[^\s])\s+at\s+(?=[^\s@]+?(?:{_DOT}|\s+dot\s+)[^\W\d_]{{2}}))"
-    rf"|(?P<dot>{_DOT}|(?<=[^\s])\s+dot\s+(?=[^\s]))"
-    rf"|(?P<plus>\bplus\s+(?=(?:{_WORDS})\b|\d))"
-    rf"|(?P<digit>\b(?a:{_WORDS})\b)"
-    r"|(?P<other>[^\x00-\xff])",
+    rf"(?P<at>{_AT}|(?<=[^\s])\s++at\s++(?=[^\s@]+?(?:{_DOT}|\s++dot\s++)[^\W\d_]{{2}}))"
+    rf"|(?P<dot>{_DOT}|(?<=[^\s])\s++dot\s++(?=[^\s]))"
+    rf"|(?P<plus>\bplus\s++(?=(?:{_WORDS})\b|\d))"
+    rf"|(?P<digit>\b(?a:{_WORDS})\b)",
     re.IGNORECASE,
 )
-#: Whatever _DISGUISE changes has some of this; a fast search that needs no Python strings.
+#: Whatever Undisguised changes has some of this; a fast search that needs no Python strings.
 #: Its \b and \W know ASCII letters only, so they match wherever those above do, and more.
 _CUE = rf"(?i)[^\x{{00}}-\x{{ff}}]|\b(?:dot|{_WORDS})\b|\bplus\W+[0-9]|[\[({{<]\W*(?:at|@|\.)\W*[\])}}>]"
 
@@ -78,48 +78,77 @@ def find_plain(text: str) -> list[Span]:
     """
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x := part.lstrip("0")) < 4 and int(x or 0) < 256 for part in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := digits(m)) <= 19 and _luhn(d)]
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
     return found
 
 
-@functools.cache
-def _plain(char: str) -> str:
-    """The ASCII character that one of another alphabet stands for, or itself."""
-    if char in LOOKALIKES:
-        return LOOKALIKES[char]
-    if 0xFF01 <= ord(char) <= 0xFF5E:
-        return chr(ord(char) - 0xFEE0)
-    return str(unicodedata.digit(char)) if unicodedata.category(char) == "Nd" else char
-
-
-def undisguise(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and where each of its characters starts and ends in the source."""
-    out, starts, ends, done = [], [], [], 0
-    for m in _DISGUISE.finditer(text):
-        low, high = m.span()
-        new = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or (SPELLED[m[0].lower()] if m.lastgroup == "digit" else _plain(m[0]))
-        out += [text[done:low], new]
-        starts += [*range(done, low), low]
-        ends += [*range(done + 1, low + 1), high]
-        done = high
-    out.append(text[done:])
-    starts += range(done, len(text))
-    ends += range(done + 1, len(text) + 1)
-    return "".join(out), starts, ends
+class _Letters(dict):
+    """By code point: the ASCII character that one of another alphabet stands for, or itself."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if 0xFF01 <= code <= 0xFF5E:
+            self[code] = chr(code - 0xFEE0)
+        elif code > 0xFF and unicodedata.category(char) == "Nd":
+            self[code] = str(unicodedata.digit(char))
+        else:
+            self[code] = LOOKALIKES.get(char, char)
+        return self[code]
+
+
+_LETTERS = _Letters()
+
+
+class Undisguised:
+    """A text without disguises that knows where each part of it stands in the source.
+
+    Letters are replaced one by one and keep their distances. Only words that shrink
+    to one character are remembered: their place here, and their start and end there.
+    """
+
+    def __init__(self, source: str):
+        out, done, length = [], 0, 0
+        self.places, self.starts, self.ends = [], [], []
+        for m in _DISGUISE.finditer(source):
+            low, high = m.span()
+            length += low - done
+            out += [source[done:low].translate(_LETTERS), {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or SPELLED[m[0].lower()]]
+            self.places.append(length)
+            self.starts.append(low)
+            self.ends.append(high)
+            length, done = length + 1, high
+        self.text = "".join([*out, source[done:].translate(_LETTERS)])
+
+    def source(self, place: int) -> tuple[int, int]:
+        """Start and end in the source of the character at ``place``."""
+        k = bisect_right(self.places, place) - 1
+        if k < 0:
+            return place, place + 1
+        if self.places[k] == place:
+            return self.starts[k], self.ends[k]
+        start = self.ends[k] + place - self.places[k] - 1
+        return start, start + 1
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that shows only without disguises, at its place in the source.
 
-    Finds that lie wholly inside one of the same kind in ``plain`` are left out. One
-    that reaches further is kept, as the plain one is only a part of it.
+    Finds that lie wholly inside one of the same kind in ``plain`` (as ``find_plain``
+    lists them) are left out. One that reaches further is kept, as the plain one is
+    only a part of it.
     """
-    clear, starts, ends = undisguise(text)
-    found = [(kind, starts[a], ends[b - 1]) for kind, a, b in find_plain(clear)]
-    return [x for x in found if not any(x[0] == k and a <= x[1] and x[2] <= b for k, a, b in plain)]
+    clear = Undisguised(text)
+    found = [(kind, clear.source(a)[0], clear.source(b - 1)[1]) for kind, a, b in find_plain(clear.text)]
+    spans = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
+
+    def known(kind: str, low: int, high: int) -> bool:
+        before = bisect_right(spans[kind], low, key=lambda span: span[0])
+        return before > 0 and high <= spans[kind][before - 1][1]
+
+    return [x for x in found if not known(*x)]
 
 
 def find_in_column(text: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,35 @@ def test_odd_rows_have_a_language(odd):
     assert {r["lang_pred"] for r in identify_language(odd, learn_profiles(odd.limit(0))).collect()} == {"und"}
 
 
+def ranked_grams(texts, size=400):
+    """The most frequent n-grams of 1 to 3 characters, " " being a gap, by count and then code points."""
+    counts = Counter()
+    for text in texts:
+        padded = " " + "".join(c if c.isalpha() else " " for c in text.lower()) + " "
+        counts.update(c for c in padded if c != " ")
+        counts.update(padded[k : k + 2] for k in range(len(padded) - 1) if padded[k : k + 2] != "  ")
+        counts.update(padded[k : k + 3] for k in range(len(padded) - 2) if padded[k + 1] != " ")
+    code = lambda gram: sum((ord(c) if c != " " else 1) << 21 * k for k, c in enumerate(reversed(gram)))
+    return [gram for gram, _ in sorted(counts.items(), key=lambda x: (-x[1], code(x[0])))[:size]]
+
+
+def test_languages_equal_whole_distances(spark):
+    known = [("en", "the cat and the dog sat on the mat"), ("de", "der Hund und die Katze auf der Straße"), ("fr", "le chat et le chien à la maison")]
+    # In the last text the most frequent n-grams occur more than 65,535 times.
+    texts = ["the house", "die Maus", "la maison, 2 fois", "und the et", "zz", "e d " * 70_000 + "le " * 80_000 + "the " * 66_000]
+    profiles = {name: ranked_grams([text]) for name, text in known}
+    want = []
+    for text in texts:
+        own = ranked_grams([text])
+        away = {n: sum(abs(p.index(g) - k) if g in p else 400 for k, g in enumerate(own)) for n, p in profiles.items()}
+        first, second = sorted(away.values())[:2]
+        want.append((min(away, key=lambda n: (away[n], n)), pytest.approx(second / (first + second))))
+    learned = learn_profiles(spark.createDataFrame([(k, *x) for k, x in enumerate(known)], "doc_id int, lang string, text string"))
+    got = identify_language(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), learned).collect()
+    assert [(r["lang_pred"], r["score"]) for r in got] == want
+    assert identify_language(spark.createDataFrame([], "text string"), learned).collect() == []
+
+
 def test_quality_of_unseen_documents(spark, sf_dir):
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
     got = run_document_quality(spark, sf_dir).join(labels, "doc_id").where("held_out").toPandas()

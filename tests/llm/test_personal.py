@@ -8,10 +8,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
-from cartwheel.llm.personal import find_disguised, find_personal_data, find_plain, mask_personal_data, undisguise
+from cartwheel.llm.personal import Undisguised, find_disguised, find_personal_data, find_plain, mask_personal_data
 
 CARD = "4111 1111 1111 1111"
 
@@ -59,7 +60,7 @@ def test_disguises_are_undone_at_their_place(spark, hidden, kind):
 
 
 def test_letters_that_fold_to_ascii_are_no_spelled_digits():
-    assert undisguise("ſix fİve")[0] == "ſix fİve"
+    assert Undisguised("ſix fİve").text == "ſix fİve"
 
 
 @pytest.mark.parametrize("whole,part", [("jane dot doe@example.org", "doe@example.org"), ("jаne@example.org", "ne@example.org")])  # the second with a Cyrillic letter
@@ -87,3 +88,24 @@ def test_rows_stay_whole(spark):
     assert masked.columns == docs.columns
     assert [r["text"] for r in masked.collect()][:3] == [None, "", "[EMAIL] [IP] [EMAIL]"]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_every_character_is_mapped_to_its_source():
+    clear = Undisguised("а one [at]  b dot c plus 4 ٣")
+    assert clear.text == "a 1@b.c +4 3"
+    spans = [clear.source(k) for k in range(len(clear.text))]
+    assert spans == [(0, 1), (1, 2), (2, 5), (5, 12), (12, 13), (13, 18), (18, 19), (19, 20), (20, 25), (25, 26), (26, 27), (27, 28)]
+
+
+@pytest.mark.parametrize("unit", ["7", " ", "[ ", "7.", "0", "a@", "x at ", "plus ", "+1 (", "one ", "я", "a@b.c ", "\n [at"])
+def test_long_runs_take_linear_time(unit):
+    text = "one " + unit * (1_000_000 // len(unit)) + " j [at] b.org"
+    began = time.monotonic()
+    found = find_disguised(text, find_plain(text))
+    assert time.monotonic() - began < 20
+    assert found[-1][0] != "email" or found[-1][2] == len(text)
+
+
+def test_leading_zeros_of_any_number():
+    text = "0" * 5000 + "1.2.3.4"
+    assert find_plain(text) == [("ip", 0, len(text))]
