@@ -33,11 +33,8 @@ def lines_by_order(items: DataFrame, fields: list[str], name: str = "lines") ->
 
 def log_by_order(log: DataFrame) -> DataFrame:
     """(order_id, distinct log rows ordered by created_at then id)."""
-    distinct = log.filter(F.col("order_id").isNotNull()).dropDuplicates(["id"])
-    grouped = distinct.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(F.struct("created_at", "id", "status", "note", "changed_by"))).alias("_log"),
-        F.count(F.lit(1)).cast("int").alias("log_count"),
-    )
+    rows = F.collect_set(F.struct("created_at", "id", "status", "note", "changed_by"))
+    grouped = log.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sort_array(rows).alias("_log"))
     return grouped.select(
         "order_id",
         F.transform(
@@ -50,7 +47,7 @@ def log_by_order(log: DataFrame) -> DataFrame:
                 r["created_at"].alias("created_at"),
             ),
         ).alias("log"),
-        "log_count",
+        F.size("_log").alias("log_count"),
     )
 
 

@@ -58,7 +58,7 @@ class Publication:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        self.outputs[name] = self.spark.read.format(fmt).load(target).count() if fmt != "json" else -1
+        self.outputs[name] = self.spark.read.format(fmt).schema(df.schema).load(target).count() if fmt != "json" else -1
         return target
 
     def commit(self) -> str:
