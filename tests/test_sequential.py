@@ -88,6 +88,22 @@ def test_a_used_code_exposes_an_older_live_one(spark):
     assert got == {3: (2, True), 4: (1, True), 5: (None, False), 6: (None, False)}
 
 
+def test_a_mobile_that_is_never_quiet_equals_the_model(spark):
+    rng, t0 = random.Random(5), dt.datetime(2026, 8, 26, 9, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for seq in range(1, 3001):
+        # Made-up requests every 20 seconds, some of them stamped minutes early or late.
+        ts = t0 + dt.timedelta(seconds=20 * seq + rng.choice([0, 0, 0, -700, -599, -600, 300]))
+        kind, code = rng.choice([("otp_issue", "code"), ("otp_verify", "otp"), ("otp_verify", "otp")])
+        body = {"mobile": "6000000001", "purpose": rng.choice(["login", "login", "delivery"]), code: str(rng.randint(1, 4))}
+        rows.append((seq, ts, kind, None, None, None, json.dumps(body)))
+    frame = spark.createDataFrame(rows, FEED)
+    audit = people.login_code_audit(requests(frame, ["otp_issue", "otp_verify"]))
+    got = {r.seq: (r.mobile, r.code_seq, r.valid) for r in audit.collect()}
+    assert got == login_model(sorted(frame.collect(), key=lambda r: r.seq))
+    assert sum(v[2] for v in got.values()) > 100
+
+
 def address_model(snapshot, rows):
     book = {a.id: a.asDict() for a in snapshot}
     for r in rows:
