@@ -31,41 +31,35 @@ def ranked(
 
     A plain ``row_number`` window puts a whole group, or for a global order
     the whole table, into one task. Here rows are range-partitioned on
-    (partition keys, sort key), numbered inside each range, and shifted by the
-    row counts of the same group in all earlier ranges. A group holding a
-    third of the table is thus spread over many ranges. ``order`` must be a
-    strict total order, so end it with a unique column. NULL group keys form
+    (partition keys, sort key) and sorted, so a row's place is its place inside
+    its range plus the sizes of all earlier ranges: one shuffle of the rows. A
+    group holding a third of the table is spread over many ranges. ``order`` must
+    be a strict total order, so end it with a unique column. NULL group keys form
     one group. Needs the session's checkpoint folder.
     """
     keys = list(partition or [])
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
-        "_range", F.spark_partition_id()
-    )
+    by = [*[F.col(k).asc_nulls_first() for k in keys], *order]
     # Range bounds come from a sample of the input, whose order is not fixed
     # after a shuffle; the numbered rows are checkpointed once so that the
     # sizes and the rows they shift come from the same evaluation.
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order))
-    ).checkpoint(eager=True)
-    sizes = local.groupBy("_range", *keys).agg(F.max("_local").alias("_size"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col("_range").alias("_o_range"),
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    if not keys:
-        # One row per range: a size bounded by the partition count.
-        offsets = F.broadcast(offsets)
-    cond = [local["_range"] == offsets["_o_range"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
-    return (
-        local.join(offsets, cond)
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_range", "_local", "_offset", "_o_range", *[f"_o_{k}" for k in keys])
-    )
+    numbered = df.repartitionByRange(parts, *by).sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id())
+    numbered = numbered.checkpoint(eager=True)
+    # These ids hold the partition above their lower 33 bits, and the place inside it below.
+    placed = numbered.withColumn("_range", F.shiftright("_row", 33)).withColumn("_local", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+    earlier = Window.orderBy("_o_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(F.col("_range").alias("_o_range")).agg(F.count("*").alias("_size"))
+    # One row per range: a size bounded by the partition count.
+    offsets = F.broadcast(sizes.select("_o_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")))
+    placed = placed.join(offsets, F.col("_range") == F.col("_o_range")).withColumn("_at", F.col("_offset") + F.col("_local"))
+    first = F.lit(0)
+    if keys:
+        starts = placed.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(F.min("_at").alias("_first"))
+        placed = placed.join(starts, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
+        first = F.col("_first")
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_at") - first + 1).cast("int").alias(name))
 
 
 def exclusive_running_sums(
