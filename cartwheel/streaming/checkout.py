@@ -42,21 +42,8 @@ class CheckoutStream:
         self.compact_every = compact_every
         self.ledger = BatchLedger(spark, os.path.join(out, "ledger"))
 
-    def _since_base(self, name: str, base: str, before: int) -> DataFrame | None:
-        """The newest base output ``base`` plus every later batch's ``name`` output."""
-        at = self.ledger.last_with(base, before)
-        parts = []
-        if at is not None:
-            parts.append(self.ledger.read(base, before=at + 1, since=at))
-        later = self.ledger.read(name, before, since=None if at is None else at + 1)
-        if later is not None:
-            parts.append(later)
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-
     def _values(self, before: int) -> DataFrame | None:
-        changes = self._since_base("changes", "base_changes", before)
+        changes = self.ledger.since_base("changes", "base_changes", before)
         if changes is None:
             return None
         return changes.groupBy("kind", "id").agg(F.max_by("after", "_batch").alias("after"))
@@ -73,11 +60,11 @@ class CheckoutStream:
         t = self.t
         products = _replace(t["products"], self._latest("product", batch_id), "stock").checkpoint(eager=True)
         coupons = _replace(t["coupons"], self._latest("coupon", batch_id), "used_count").checkpoint(eager=True)
-        placed_before = self._since_base("orders", "base_orders", batch_id)
+        placed_before = self.ledger.since_base("orders", "base_orders", batch_id)
         orders = t["shop_orders"].select("id")
         if placed_before is not None:
             orders = orders.unionByName(placed_before.select("id"))
-        outcomes = self._since_base("outcome", "base_seen", batch_id)
+        outcomes = self.ledger.since_base("outcome", "base_seen", batch_id)
         reqs = batch.filter(F.col("kind") == "checkout").dropDuplicates(["seq"])
         if outcomes is not None:
             reqs = reqs.join(outcomes.select("seq"), "seq", "left_anti")
@@ -98,7 +85,8 @@ class CheckoutStream:
             "changes": changes,
             "outcome": outcome.select("seq", F.coalesce("reason", "_admit").alias("reason"), "order_id", "total"),
         }
-        if (batch_id + 1) % self.compact_every == 0:
+        compact = (batch_id + 1) % self.compact_every == 0
+        if compact:
             now = F.lit(batch_id).cast("bigint").alias("_batch")
             values = self._values(batch_id)
             fresh = changes.select("kind", "id", "after", now)
@@ -108,7 +96,7 @@ class CheckoutStream:
             outputs["base_orders"] = checkout_next_id(ids)
             seen = outcome.select("seq")
             outputs["base_seen"] = seen if outcomes is None else outcomes.select("seq").unionByName(seen)
-        self.ledger.write(batch_id, outputs)
+        self.ledger.write(batch_id, outputs, base=compact)
 
 
 def checkout_next_id(ids: DataFrame) -> DataFrame:

@@ -37,23 +37,16 @@ class OrderStateStream:
         self.staff = staff
         self.ledger = BatchLedger(spark, os.path.join(out, "ledger"))
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
+    def latest(self, before: int) -> DataFrame | None:
         """(order_id, after, seen_seq, _batch): the newest committed state of every touched order."""
-        base_at = self.ledger.last_with("base", before)
-        parts = []
-        if base_at is not None:
-            parts.append(self.ledger.read("base", before=base_at + 1, since=base_at))
-        deltas = self.ledger.read("state", before, since=None if base_at is None else base_at + 1)
-        if deltas is not None:
-            parts.append(deltas.select("order_id", "after", "seen_seq", "_batch"))
-        if not parts:
+        rows = self.ledger.since_base("state", "base", before)
+        if rows is None:
             return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return rows.groupBy("order_id").agg(
             F.max_by("after", "_batch").alias("after"), F.max("seen_seq").alias("seen_seq"), F.max("_batch").alias("_batch")
         )
 
-    def current(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    def current(self, before: int) -> tuple[DataFrame, DataFrame | None]:
         """(orders with the latest committed state applied, per-order highest seen seq)."""
         latest = self.latest(before)
         if latest is None:
@@ -85,14 +78,15 @@ class OrderStateStream:
             F.greatest(F.coalesce("seen_seq", F.lit(-1)), "_batch_max").alias("seen_seq"),
         )
         outputs = {"state": delta, "log": log, "rejects": rejects if late is None else rejects.unionByName(late)}
-        if (batch_id + 1) % self.compact_every == 0:
+        compact = (batch_id + 1) % self.compact_every == 0
+        if compact:
             previous = self.latest(before=batch_id)
             now = delta.select("order_id", "after", "seen_seq", F.lit(batch_id).cast("bigint").alias("_batch"))
             merged = now if previous is None else previous.unionByName(now)
             outputs["base"] = merged.groupBy("order_id").agg(
                 F.max_by("after", "_batch").alias("after"), F.max("seen_seq").alias("seen_seq")
             )
-        self.ledger.write(batch_id, outputs)
+        self.ledger.write(batch_id, outputs, base=compact)
 
 
 def stream_order_state(

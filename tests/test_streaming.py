@@ -141,3 +141,18 @@ def test_daily_sales_read_a_table_of_many_files_and_resume(spark, small_dir, tmp
     orders.limit(5).write.mode("append").parquet(str(tmp_path / "store" / "shop_orders.parquet"))
     again = total(tmp_path / "store", tmp_path / "out")
     assert sum(r[1] for r in again) == sum(r[1] for r in first) + orders.limit(5).filter("status != 'cancelled'").count()
+
+
+def test_a_batch_reads_the_newest_base_and_what_follows(spark, tmp_path):
+    from cartwheel.streaming.snapshots import BatchLedger
+
+    ledger = BatchLedger(spark, str(tmp_path / "ledger"))
+    assert ledger.since_base("new", "sum", 0) is None and ledger.read("new") is None and not ledger.done(0)
+    for batch in range(7):
+        outputs = {"new": spark.createDataFrame([(batch,)], "id int")}
+        if batch in (2, 5):
+            outputs["sum"] = spark.createDataFrame([(100 + batch,)], "id int")
+        ledger.write(batch, outputs, base=batch in (2, 5))
+    seen = [sorted(r.id for r in ledger.since_base("new", "sum", before).collect()) for before in range(1, 8)]
+    assert seen == [[0], [0, 1], [102], [3, 102], [3, 4, 102], [105], [6, 105]]
+    assert ledger.done(6) and not ledger.done(7) and sorted(r.id for r in ledger.read("new").collect()) == list(range(7))
