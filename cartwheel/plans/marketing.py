@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import marketing
+from cartwheel.operators import marketing, recommendations
 from cartwheel.sources.tables import load_table
 
 
@@ -18,3 +18,7 @@ def run_coupon_results(spark: SparkSession, root: str) -> DataFrame:
 
 def run_linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return marketing.linked_accounts(load_table(spark, root, "shop_orders"), load_table(spark, root, "addresses"))
+
+
+def run_recommend_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return recommendations.recommend_products(*(load_table(spark, root, name) for name in ("shop_orders", "order_items", "products")), n)
