@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.graph import connected_components
@@ -13,27 +13,35 @@ def category_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     """Units, revenue and orders per month, category and brand, with subtotals per category and month.
 
     ``level`` says which columns a row sums over: those read 'all'. Products
-    without a category or brand, and unknown ones, count as 'none'. Lines shrink
-    to one row per order, category and brand before anything else is summed.
+    without a category or brand, and unknown ones, count as 'none'. An order counts
+    at the first of its lines in each sum, so that no task has to remember orders.
     """
     dated = orders.filter(not_cancelled() & F.col("created_at").isNotNull())
     dated = dated.select(F.col("id").alias("order_id"), F.to_date(F.date_trunc("month", "created_at")).alias("month"))
     kinds = products.select(F.col("id").alias("product_id"), "category_id", "brand_id")
-    keys = ["month", *(F.coalesce(c, F.lit("none")).alias(c) for c in ("category_id", "brand_id"))]
-    sold = (
-        lines.select("order_id", "product_id", "qty", "price")
-        .join(dated, "order_id")
-        .join(kinds, "product_id", "left")
-        .groupBy("order_id", *keys)
-        .agg(F.sum("qty").alias("units"), F.sum(F.col("price") * F.col("qty")).alias("revenue"))
+    keys = [F.coalesce(c, F.lit("none")).alias(c) for c in ("category_id", "brand_id")]
+    sold = lines.select("order_id", "product_id", "qty", "price").join(kinds, "product_id", "left").select("order_id", "qty", "price", *keys)
+    levels = ["month", "category_id", "brand_id"]
+
+    def first(n: int) -> Column:
+        """1 at the first line of an order in a sum over the first ``n`` levels, else 0."""
+        # Ending in brand_id, the rows of all three windows have the same order and are sorted once.
+        place = F.row_number().over(Window.partitionBy("order_id", *levels[:n]).orderBy(*levels[n:], "brand_id"))
+        return (place == 1).cast("bigint").alias(f"_orders_{n}")
+
+    counts = [f"_orders_{n}" for n in (1, 2, 3)]
+    sold = sold.join(dated, "order_id").select("*", *(first(n) for n in (1, 2, 3)))
+    brands = sold.groupBy(*levels).agg(
+        F.sum("qty").alias("units"), F.sum(F.col("price") * F.col("qty")).alias("revenue"), *(F.sum(c).alias(c) for c in counts)
     )
-    month, category, brand = (F.col(c) for c in ("month", "category_id", "brand_id"))
-    sums = sold.groupingSets([[month, category, brand], [month, category], [month]], month, category, brand).agg(
+    month, category, brand = (F.col(c) for c in levels)
+    sums = brands.groupingSets([[month, category, brand], [month, category], [month]], month, category, brand).agg(
         F.grouping_id().alias("_over"),
         F.sum("units").alias("units"),
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
+        *(F.sum(c).alias(c) for c in counts),
     )
+    sums = sums.withColumn("orders", F.when(F.col("_over") == 3, F.col("_orders_1")).when(F.col("_over") == 1, F.col("_orders_2")).otherwise(F.col("_orders_3")))
     whole = F.max(F.when(F.col("_over") == 3, F.col("revenue"))).over(Window.partitionBy("month"))
     return sums.select(
         "month",
