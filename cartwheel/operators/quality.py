@@ -132,36 +132,31 @@ def violation_counts(tags: DataFrame) -> DataFrame:
     return counted.groupBy("table", F.col("family").alias("rule")).agg(n.cast("bigint").alias("violations"))
 
 
-def tag_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Rows of one table with ``_rules``: every row, key and reference rule it takes part in."""
+def tag_rows(tables: dict[str, DataFrame], name: str, most: int = 1_000_000) -> DataFrame:
+    """Rows of one table with ``_rules``: every row, key and reference rule it takes part in.
+
+    Repeated keys and orphan references are found from their column alone. Up to
+    ``most`` of them go to every task, so that whole rows aren't shuffled.
+    """
     df = tables[name]
-    tagged = df.withColumn("_rules", broken_rules(df, name))
+    wrong = []
     for t, col in UNIQUE_KEYS:
-        if t != name:
-            continue
-        dup = (
-            df.filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias(f"_dup_{col}"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1)
-            .select(f"_dup_{col}")
-        )
-        tagged = tagged.join(dup, tagged[col] == dup[f"_dup_{col}"], "left").withColumn(
-            "_rules",
-            F.when(F.col(f"_dup_{col}").isNotNull(), F.array_append("_rules", F.lit(f"duplicate_key:{col}"))).otherwise(
-                F.col("_rules")
-            ),
-        ).drop(f"_dup_{col}")
+        if t == name:
+            counted = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+            wrong.append((f"duplicate_key:{col}", col, counted.filter("_n > 1").select("_value")))
     for child, col, parent, key in REFERENCES:
-        if child != name or parent not in tables:
+        if child == name and parent in tables:
+            named = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("_value")).distinct()
+            wrong.append((f"orphan:{col}", col, named.join(tables[parent].select(F.col(key).alias("_value")), "_value", "left_anti")))
+    tagged = df.withColumn("_rules", broken_rules(df, name))
+    for rule, col, values in wrong:
+        values = values.checkpoint()
+        n = values.count()
+        if not n:
             continue
-        keys = tables[parent].select(F.col(key).alias(f"_ref_{col}")).distinct()
-        tagged = tagged.join(keys, tagged[col] == keys[f"_ref_{col}"], "left").withColumn(
-            "_rules",
-            F.when(
-                F.col(col).isNotNull() & F.col(f"_ref_{col}").isNull(), F.array_append("_rules", F.lit(f"orphan:{col}"))
-            ).otherwise(F.col("_rules")),
-        ).drop(f"_ref_{col}")
+        tagged = tagged.join(F.broadcast(values) if n <= most else values, F.col(col) == F.col("_value"), "left").withColumn(
+            "_rules", F.when(F.col("_value").isNotNull(), F.array_append("_rules", F.lit(rule))).otherwise(F.col("_rules"))
+        ).drop("_value")
     return tagged
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartwheel.operators.marketing import category_sales
+from cartwheel.operators.quality import tag_rows
 from cartwheel.sources.tables import schema
 
 
@@ -15,3 +16,13 @@ def plan(df: DataFrame) -> str:
 def test_category_sales_remember_no_orders(spark):
     tables = [spark.createDataFrame([], schema(name)) for name in ("order_items", "shop_orders", "products")]
     assert "distinct" not in plan(category_sales(*tables))
+
+
+def test_audit_shuffles_no_whole_rows_for_few_violations(spark):
+    brands = spark.createDataFrame([("b1", "x"), ("b1", "y"), ("b2", None), ("b3", "z")], "id string, name string")
+    tagged = tag_rows({"brands": brands}, "brands")
+    assert "hashpartitioning" not in plan(tagged)
+    want = [("x", ["duplicate_key:id"]), ("y", ["duplicate_key:id"]), (None, ["not_null:name"]), ("z", [])]
+    for most in (1_000_000, 0):
+        got = {r["name"]: r["_rules"] for r in tag_rows({"brands": brands}, "brands", most).collect()}
+        assert got == dict(want)
