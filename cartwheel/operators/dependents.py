@@ -64,22 +64,29 @@ def dependents(tables: dict[str, DataFrame], name: str, keys: DataFrame) -> tupl
     return reached, reduce(DataFrame.unionByName, needing, roots.limit(0)).distinct()
 
 
-def split_tables(tables: dict[str, DataFrame], name: str, reached: dict[str, DataFrame], gone: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table (rows that stay, rows that go) when the roots in ``gone`` (one column, root) are removed.
+def mark_tables(tables: dict[str, DataFrame], name: str, reached: dict[str, DataFrame], gone: DataFrame) -> dict[str, DataFrame]:
+    """Every table with ``_goes``: whether a row goes when the roots in ``gone`` (one column, root) are removed.
 
     A child is told by the parent it names, so that rows that share a key stay apart.
     """
-    out = {t: (df, df.limit(0)) for t, df in tables.items()}
     going = {t: rows.join(gone, "root", "left_semi").select(F.col("key").alias("_gone")).distinct() for t, rows in reached.items()}
-    own = key_of(name)
-    conditions = {name: [(own, going[name])]}
+    conditions = {name: [(key_of(name), going[name])]}
     for child, column, parent, _ in FOREIGN_KEYS:
         if child in tables and parent in going and (child, column) in CASCADES:
             conditions.setdefault(child, []).append((column, going[parent]))
+    out = {t: df.withColumn("_goes", F.lit(False)) for t, df in tables.items()}
     for table, parts in conditions.items():
-        stay, go = tables[table], []
         for column, keys in parts:
-            go.append(stay.join(keys, F.col(column) == F.col("_gone"), "left_semi"))
-            stay = stay.join(keys, F.col(column) == F.col("_gone"), "left_anti")
-        out[table] = (stay, reduce(DataFrame.unionByName, go))
+            marked = out[table].join(keys, F.col(column) == F.col("_gone"), "left")
+            out[table] = marked.withColumn("_goes", F.col("_goes") | F.col("_gone").isNotNull()).drop("_gone")
     return out
+
+
+def split_tables(tables: dict[str, DataFrame], name: str, reached: dict[str, DataFrame], gone: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per table (rows that stay, rows that go) when the roots in ``gone`` (one column, root) are removed."""
+    return {t: split_rows(df) for t, df in mark_tables(tables, name, reached, gone).items()}
+
+
+def split_rows(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that stay, rows that go) of a table from ``mark_tables``."""
+    return marked.filter("NOT _goes").drop("_goes"), marked.filter("_goes").drop("_goes")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.time import day_start
-from cartwheel.operators.dependents import dependents, split_tables
+from cartwheel.operators.dependents import dependents, mark_tables
 
 FINISHED = ("delivered", "cancelled", "refunded")
 PARTS = ("shop_orders", "order_items", "order_status_log")
@@ -26,14 +26,14 @@ FROM old o
 """
 
 
-def archive_orders(tables: dict[str, DataFrame], as_of: str | dt.date, days: int) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-    """(outcome per candidate, live tables, archive tables).
+def archive_orders(tables: dict[str, DataFrame], as_of: str | dt.date, days: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """(outcome per candidate, the orders, lines and log with ``_goes`` and ``month``).
 
     Candidates are finished orders created more than ``days`` days before ``as_of``.
     An order takes its lines and status history along. It stays, with all of them, if
     any other row still needs it: refunds do, whatever their status. ``tables`` needs
-    the orders, lines, log and refunds. Archived rows are unchanged but for ``month``,
-    the month in which their order was created.
+    the orders, lines, log and refunds. ``_goes`` is true for rows that belong in the
+    archive. Those also have a ``month``, in which their order was created.
     """
     orders = tables["shop_orders"]
     old = orders.filter(F.col("status").isin(*FINISHED) & (F.col("created_at") < day_start(as_of, days))).select(F.col("id").alias("order_id")).distinct().checkpoint()
@@ -48,9 +48,9 @@ def archive_orders(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
         "order_id", F.coalesce("outcome", F.lit("archived")).alias("outcome"),
         F.coalesce("line_count", F.lit(0)).alias("line_count"), F.coalesce("log_count", F.lit(0)).alias("log_count"),
     )
-    parts = split_tables(tables, "shop_orders", reached, gone)
+    marked = mark_tables(tables, "shop_orders", reached, gone)
     month = F.date_format("created_at", "yyyy-MM")
-    months = parts["shop_orders"][1].groupBy(F.col("id").alias("order_id")).agg(F.min(month).alias("month"))
-    archive = {"shop_orders": parts["shop_orders"][1].withColumn("month", month)}
-    archive |= {name: parts[name][1].join(months, "order_id").select(*tables[name].columns, "month") for name in PARTS[1:]}
-    return outcomes, {name: parts[name][0] for name in PARTS}, archive
+    months = orders.join(gone, F.col("id") == F.col("root"), "left_semi").groupBy(F.col("id").alias("_order")).agg(F.min(month).alias("month"))
+    parts = {"shop_orders": marked["shop_orders"].withColumn("month", month)}
+    parts |= {name: marked[name].join(months, F.col("order_id") == F.col("_order"), "left").drop("_order") for name in PARTS[1:]}
+    return outcomes, parts

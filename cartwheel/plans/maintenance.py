@@ -71,12 +71,14 @@ def run_archive_orders(spark: SparkSession, root: str, as_of: str = "2026-08-24"
     The live tables and the archive, divided by month, are published together: readers
     see both or neither, so an interrupted run loses and doubles nothing.
     """
-    outcomes, live, archive = retention.archive_orders(load_tables(spark, root, [*retention.PARTS, "refunds"]), as_of, days)
+    outcomes, parts = retention.archive_orders(load_tables(spark, root, [*retention.PARTS, "refunds"]), as_of, days)
     pub = Publication(spark, "archive_orders")
     path = pub.write("outcomes", outcomes)
-    for name in retention.PARTS:
-        pub.write(name, live[name])
-        pub.write(f"archive/{name}", archive[name], partition_by=["month"])
+    for name, rows in parts.items():
+        rows = rows.persist()  # both outputs come from one shuffle of the table
+        pub.write(name, rows.filter("NOT _goes").drop("_goes", "month"))
+        pub.write(f"archive/{name}", rows.filter("_goes").drop("_goes"), partition_by=["month"])
+        rows.unpersist()
     pub.commit()
     return spark.read.parquet(path)
 

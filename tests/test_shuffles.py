@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cartwheel.operators.dependents import mark_tables
 from cartwheel.operators.marketing import category_sales
 from cartwheel.operators.quality import tag_rows
 from cartwheel.sources.tables import schema
@@ -26,3 +27,12 @@ def test_audit_shuffles_no_whole_rows_for_few_violations(spark):
     for most in (1_000_000, 0):
         got = {r["name"]: r["_rules"] for r in tag_rows({"brands": brands}, "brands", most).collect()}
         assert got == dict(want)
+
+
+def test_one_mark_tells_going_rows_from_others(spark):
+    orders = spark.createDataFrame([("o1", 1), ("o2", 2), (None, 3)], "id string, n int")
+    lines = spark.createDataFrame([(1, "o1"), (1, "o2"), (2, "o1"), (3, None), (4, "o9")], "id bigint, order_id string")
+    reached = {"shop_orders": spark.createDataFrame([("o1", "o1"), ("o2", "o2")], "root string, key string")}
+    marked = mark_tables({"shop_orders": orders, "order_items": lines}, "shop_orders", reached, spark.createDataFrame([("o1",)], "root string"))
+    assert {r["n"]: r["_goes"] for r in marked["shop_orders"].collect()} == {1: True, 2: False, 3: False}
+    assert sorted((r["id"], r["_goes"]) for r in marked["order_items"].collect()) == [(1, False), (1, True), (2, True), (3, False), (4, False)]
