@@ -12,6 +12,16 @@ from cartwheel.functions import json as J
 from cartwheel.sources.tables import TABLE_DDL
 
 
+def history_by_order(log: DataFrame) -> DataFrame:
+    """(order_id, _log: its rows by time then id, log_count). Copies of a row count once.
+
+    Copies name the same order, so one shuffle brings them together with its other rows.
+    """
+    rows = log.filter(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates(["order_id", "id"])
+    row = F.struct(F.col("created_at").alias("_t"), F.col("id").alias("_i"), F.struct(*log.columns).alias("r"))
+    return rows.groupBy("order_id").agg(F.sort_array(F.collect_list(row)).alias("_log"), F.count(F.lit(1)).cast("int").alias("log_count"))
+
+
 def snapshot_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, rows, distinct_keys) over the first column of each table."""
     parts = [

@@ -47,15 +47,7 @@ def run_export_order_documents(spark: SparkSession, root: str) -> DataFrame:
     orders, items, log = t["shop_orders"], t["order_items"], t["order_status_log"]
     camel = ingest.snake_to_camel
     lines = lines_by_order(items, items.columns, "items")
-    history = (
-        log.filter(F.col("order_id").isNotNull())
-        .dropDuplicates(["id"])
-        .groupBy("order_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(F.col("created_at").alias("_t"), F.col("id").alias("_i"), F.struct(*log.columns).alias("r")))).alias("_log"),
-            F.count(F.lit(1)).cast("int").alias("log_count"),
-        )
-    )
+    history = ingest.history_by_order(log)
 
     def item_struct(r):
         return F.struct(*[r[c].alias(camel(c)) for c in items.columns])

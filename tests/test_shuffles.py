@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartwheel.operators.dependents import mark_tables
+from cartwheel.operators.ingest import history_by_order
 from cartwheel.operators.marketing import category_sales
 from cartwheel.operators.quality import tag_rows
 from cartwheel.sources.tables import schema
@@ -36,3 +37,10 @@ def test_one_mark_tells_going_rows_from_others(spark):
     marked = mark_tables({"shop_orders": orders, "order_items": lines}, "shop_orders", reached, spark.createDataFrame([("o1",)], "root string"))
     assert {r["n"]: r["_goes"] for r in marked["shop_orders"].collect()} == {1: True, 2: False, 3: False}
     assert sorted((r["id"], r["_goes"]) for r in marked["order_items"].collect()) == [(1, False), (1, True), (2, True), (3, False), (4, False)]
+
+
+def test_history_is_grouped_in_one_shuffle(spark):
+    log = spark.createDataFrame([(2, "o1", "b"), (1, "o1", "a"), (2, "o1", "b"), (3, None, "c")], "id bigint, order_id string, status string")
+    found = history_by_order(log.selectExpr("*", "timestamp'2026-01-01' AS created_at"))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert [(r["order_id"], [x["r"]["id"] for x in r["_log"]], r["log_count"]) for r in found.collect()] == [("o1", [1, 2], 2)]
