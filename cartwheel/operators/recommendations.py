@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.order import ranked
 from cartwheel.operators.analysis import bought_together
 from cartwheel.operators.reports import not_cancelled
 
@@ -23,19 +24,25 @@ def recommend_products(orders: DataFrame, lines: DataFrame, products: DataFrame,
     baskets = baskets.checkpoint()
     bought = baskets.groupBy("customer_id", "product_id").agg(F.count("*").alias("_times"))
     sales = bought.groupBy("product_id").agg(F.sum("_times").alias("_held"), F.avg((F.col("_times") > 1).cast("int")).alias("_again"))
+    active = products.filter("status = 'active'").select(F.col("id").alias("product_id")).distinct()
+    # Best sellers have the lowest ranks. A rank stands for its product until the lists are cut.
+    ranks = ranked(sales.join(active, "product_id").select("product_id", "_held"), [F.desc("_held"), F.col("product_id")], name="_rank").select("product_id", "_rank").checkpoint()
     together = bought_together(baskets, neighbours).join(sales, "product_id")
     rules = together.select("product_id", "companion_id", (F.col("shared") / F.col("_held")).alias("_share")).unionByName(
         sales.select("product_id", F.col("product_id").alias("companion_id"), F.col("_again").alias("_share"))
     )
-    active = products.filter("status = 'active'").select(F.col("id").alias("product_id")).distinct()
-    likely = bought.join(rules, "product_id").groupBy("customer_id", F.col("companion_id").alias("product_id")).agg(
-        F.sum(F.col("_times") * F.col("_share")).alias("score")
+    rules = rules.join(ranks.withColumnRenamed("product_id", "companion_id"), "companion_id").groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_rank", "_share"))).alias("_likely")
+    )
+    popular = F.map_from_arrays(F.sequence(F.lit(1), F.lit(n)), F.array_repeat(F.lit(0.0), n))
+    likely = bought.join(rules, "product_id").select("customer_id", "_times", "_likely").unionByName(
+        kept.select("customer_id").distinct().select("customer_id", F.lit(1).cast("bigint").alias("_times"), popular.alias("_likely"))
     )
-    best = sales.join(active, "product_id").orderBy(F.desc("_held"), "product_id").limit(n).collect()
-    fill = F.array(*[F.lit(r["product_id"]) for r in best]).cast("array<string>")
-    popular = kept.select("customer_id").distinct().select("customer_id", F.explode(fill).alias("product_id"), F.lit(0.0).alias("score"))
-    scored = likely.unionByName(popular).groupBy("customer_id", "product_id").agg(F.sum("score").alias("score")).join(active, "product_id")
-    scored = scored.join(sales.select("product_id", "_held"), "product_id")
-    order = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), F.desc("_held"), "product_id")
-    ranked = scored.withColumn("position", F.row_number().over(order).cast("int")).filter(F.col("position") <= n)
-    return ranked.select("customer_id", "position", "product_id", "score")
+    # All that speaks for a customer's products meets in one shuffle, a map for each product bought.
+    # Maps grow when spread, so the number of tasks follows the products bought, not the bytes shuffled.
+    tasks = 8 + baskets.count() // 100_000
+    likely = likely.repartition(tasks, "customer_id").select("customer_id", "_times", F.explode("_likely").alias("_rank", "_share"))
+    scored = likely.groupBy("customer_id", "_rank").agg(F.sum(F.col("_times") * F.col("_share")).alias("score"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), "_rank")
+    best = scored.withColumn("position", F.row_number().over(order).cast("int")).filter(F.col("position") <= n)
+    return best.join(ranks, "_rank").select("customer_id", "position", "product_id", "score")

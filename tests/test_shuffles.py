@@ -8,6 +8,7 @@ from cartwheel.operators.dependents import mark_tables
 from cartwheel.operators.ingest import history_by_order
 from cartwheel.operators.marketing import category_sales
 from cartwheel.operators.quality import tag_rows
+from cartwheel.operators.recommendations import recommend_products
 from cartwheel.sources.tables import schema
 
 
@@ -15,6 +16,12 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_recommendations_shuffle_scores_once(spark):
+    tables = [spark.createDataFrame([], schema(name)) for name in ("shop_orders", "order_items", "products")]
+    # The products bought stand in the plan three times; then customers, and one for all scores.
+    assert plan(recommend_products(*tables)).count("Exchange hashpartitioning(customer_id") <= 5
+
+
 def test_category_sales_remember_no_orders(spark):
     tables = [spark.createDataFrame([], schema(name)) for name in ("order_items", "shop_orders", "products")]
     assert "distinct" not in plan(category_sales(*tables))
