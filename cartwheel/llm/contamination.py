@@ -92,7 +92,13 @@ class TestSuffixes:
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, size: int = 10, text: str = "text", keep: list[str] | None = None, block_bytes: int = 1 << 24
+    docs: DataFrame,
+    benchmark: DataFrame,
+    size: int = 10,
+    text: str = "text",
+    keep: list[str] | None = None,
+    block_bytes: int = 1 << 24,
+    most: int = 1_000_000,
 ) -> DataFrame:
     """Add n_words, n_hit, items, matches and contaminated to every document.
 
@@ -103,7 +109,8 @@ def find_benchmark_passages(
     text. Null and empty texts have no words, and items without words match nothing.
 
     The driver and every task hold one block of the benchmark in memory, of about
-    ``block_bytes``. For each block all texts are read once.
+    ``block_bytes``. For each block all texts are read once. Up to ``most`` matches go
+    to every task; only with more of them are the documents shuffled to meet theirs.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes) or 1
@@ -119,8 +126,9 @@ def find_benchmark_passages(
         del rows, search, found
     # Equal texts have equal matches, so those are kept once for each text.
     every = docs.sparkSession.read.schema(f"_digest string, _matches array<{_MATCH}>").parquet(folder)
+    few = (every.agg(F.sum(F.size("_matches"))).first()[0] or 0) <= most
     every = every.groupBy("_digest").agg(F.flatten(F.collect_list("_matches")).alias("matches"))
-    found = tx.annotate(docs, _count_words, "n_words bigint", text, [*kept, "_digest"]).join(every, "_digest", "left")
+    found = tx.annotate(docs, _count_words, "n_words bigint", text, [*kept, "_digest"]).join(F.broadcast(every) if few else every, "_digest", "left")
     matches = F.array_sort(F.coalesce("matches", F.array().cast(f"array<{_MATCH}>")))
     hit = "size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.length - 1)))))"
     return found.withColumn("matches", matches).select(

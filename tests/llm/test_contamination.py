@@ -56,3 +56,13 @@ def test_result_holds_no_block_of_the_benchmark(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("MapInArrow") == 1  # counts words; searches are done
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], len(r["items"])) for r in found.collect()) == [(1, 10, 10, 20), (1, 10, 10, 20), (2, 0, 0, 0), (3, 19, 10, 20)]
+
+
+def test_documents_are_shuffled_only_to_meet_many_matches(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, passage), (1, passage), (2, None), (3, f"zero {passage}")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    few, many = (find_benchmark_passages(docs, benchmark, most=most) for most in (2, 1))
+    broadcast = lambda found: "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert broadcast(few) and not broadcast(many)
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
