@@ -33,6 +33,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from cartwheel.llm import text as tx
 from cartwheel.session import ensure_checkpoint_dir
 
+#: Blocks that a task holds at once when it writes or reads them.
+_ROWS_AT_ONCE = 4
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -321,7 +323,8 @@ def align_tokens(docs: DataFrame, a: str, b: str, text: str = "text", key: str =
                     columns.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    source.mapInArrow(encode, schema).write.option("parquet.block.size", 1 << 24).parquet(folder)
+    # A row is a block of several MB. Row groups are written and read as a whole, so each holds a few rows only.
+    source.mapInArrow(encode, schema).write.option("parquet.block.row.count.limit", _ROWS_AT_ONCE).parquet(folder)
     blocks = docs.sparkSession.read.schema(schema).parquet(folder)
     counts = blocks.select(F.explode(F.arrays_zip("pair", "times")).alias("x")).groupBy("x.pair").agg(F.sum("x.times").alias("n"))
     same = Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))
@@ -334,20 +337,19 @@ def align_tokens(docs: DataFrame, a: str, b: str, text: str = "text", key: str =
     fields = [c for c in joined.columns if c != "block"]
     result = StructType([StructField(key, kind), *(StructField(c, LongType()) for c in [*whole, "n_best", "count_sum"]), StructField("groups_sha256", StringType())])
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k].values for name in fields}
-                place, segment = row["place"].to_numpy(), row["segment"].to_numpy()
-                first, to = row["segment_from"].to_numpy(), row["text_from"].to_numpy()
-                sums = []
-                for values in (row["best"], row["n"]):
-                    values = np.zeros(0, np.int64) if values is None else values.to_numpy(zero_copy_only=False).astype(np.int64)
-                    each = np.diff(np.r_[0, np.cumsum(values[place])][first])
-                    sums.append(np.diff(np.r_[0, np.cumsum(each[segment])][to]))
-                yield pa.RecordBatch.from_arrays([row["_key"], *(row[c] for c in whole), *map(pa.array, sums), row["groups_sha256"]], names=result.names)
-
-    return joined.mapInArrow(finish, result)
+    def finish(block: pa.Table) -> pa.Table:
+        row = {name: block[name].chunk(0)[0].values for name in fields}
+        place, segment = row["place"].to_numpy(), row["segment"].to_numpy()
+        first, to = row["segment_from"].to_numpy(), row["text_from"].to_numpy()
+        sums = []
+        for values in (row["best"], row["n"]):
+            values = np.zeros(0, np.int64) if values is None else values.to_numpy(zero_copy_only=False).astype(np.int64)
+            each = np.diff(np.r_[0, np.cumsum(values[place])][first])
+            sums.append(np.diff(np.r_[0, np.cumsum(each[segment])][to]))
+        return pa.table([row["_key"], *(row[c] for c in whole), *map(pa.array, sums), row["groups_sha256"]], names=result.names)
+
+    # One block at a time goes to Python, however many a task has.
+    return joined.groupBy("block").applyInArrow(finish, result)
 
 
 def run_token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

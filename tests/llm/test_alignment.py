@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartwheel.llm.alignment import align_tokens
@@ -20,6 +22,10 @@ def files():
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def local_checkpoints(spark):
+    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+
 def plainly(texts, files):
     """The same by whole texts: byte ranges from decoded tokens, and every pair of tokens compared."""
     from sentencepiece import SentencePieceProcessor
@@ -73,5 +79,17 @@ def test_equals_whole_texts(spark, files):
     assert got == sorted(((key, *row) for (key, *_), row in zip(rows, plainly(texts, files), strict=True)), key=str)
 
 
+def test_tasks_hold_few_blocks_at_once(spark, files):
+    made = set(glob.glob(f"{local_checkpoints(spark)}/alignment-*"))
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "repeat('one word ', 240000) AS text")  # a block each
+    got = align_tokens(docs, *files)
+    assert [r["n_links"] for r in got.collect()] == [got.first()["n_links"]] * 12
+    (folder,) = set(glob.glob(f"{local_checkpoints(spark)}/alignment-*")) - made
+    files_ = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/*.parquet")]
+    rows = [m.row_group(k).num_rows for m in files_ for k in range(m.num_row_groups)]
+    assert sum(rows) == 12 and max(rows) <= 4
+    assert "FlatMapGroupsInArrow" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_table(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id bigint, text string"), *files).collect() == []
