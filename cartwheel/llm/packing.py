@@ -11,7 +11,7 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -123,24 +123,37 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
     A document is the ids of its whole text and ``end_id``. Documents above
     ``capacity`` are cut into pieces of that length; the last may be shorter.
-    ``task`` and ``place`` number the pieces of equal length within a task.
+    ``_task`` and ``_place`` number the pieces of equal length within a task: done
+    here, this takes no second Python process beside the one that holds the tokenizer.
     """
 
-    encoder = TaskEncoder(tokenizer)
+    encoder, seen = TaskEncoder(tokenizer), {}
 
     def run(text: pa.Array) -> list:
         own = encoder.get()
         begin, length, first = own.encode(text)
         ids, to = own.ids(begin, length), np.r_[0, np.cumsum(length)][first]
-        rows = []
+        task, rows = TaskContext.get().partitionId(), []
         for low, high in zip(to[:-1].tolist(), to[1:].tolist(), strict=True):
             doc = np.r_[ids[low:high], np.uint32(end_id)].astype("<u4")
-            rows.append([{"start": at, "length": len(part), "ids_crc32": zlib.crc32(part)} for at in range(0, len(doc), capacity) for part in [doc[at : at + capacity]]])
-        return [pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))]
+            parts = [doc[at : at + capacity] for at in range(0, len(doc), capacity)]
+            places = _next_places(seen, map(len, parts))
+            rows.append([{"start": k * capacity, "length": len(part), "ids_crc32": zlib.crc32(part), "_task": task, "_place": place} for k, (part, place) in enumerate(zip(parts, places, strict=True))])
+        return [pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("_task", pa.int32()), ("_place", pa.int64())])))]
 
+    new = ("piece", "start", "length", "ids_crc32", "_task", "_place")
     kept = [c for c in (docs.columns if keep is None else keep)]
-    found = tx.annotate(docs, run, "_pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint>>", text, kept)
-    return found.select(*(f"`{c}`" for c in kept if c not in ("piece", "start", "length", "ids_crc32")), F.posexplode("_pieces").alias("piece", "_piece")).select("*", "_piece.*").drop("_piece")
+    found = tx.annotate(docs, run, "_pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint, _task: int, _place: bigint>>", text, kept)
+    return found.select(*(f"`{c}`" for c in kept if c not in new), F.posexplode("_pieces").alias("piece", "_piece")).select("*", "_piece.*").drop("_piece")
+
+
+def _next_places(seen: dict[int, int], lengths: Iterable[int]) -> list[int]:
+    """How many pieces of the same length came before each; ``seen`` counts on."""
+    places = []
+    for n in lengths:
+        places.append(seen.get(n, 0))
+        seen[n] = places[-1] + 1
+    return places
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
@@ -151,11 +164,8 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
-            place = np.zeros(batch.num_rows, np.int64)
-            for k, n in enumerate(batch.column(column).to_pylist()):
-                place[k] = seen.get(n, 0)
-                seen[n] = place[k] + 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, task, np.int32)), pa.array(place)], names=schema.names)
+            place = pa.array(_next_places(seen, batch.column(column).to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, task, np.int32)), place], names=schema.names)
 
     return pieces.mapInArrow(run, schema)
 
@@ -166,16 +176,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are filled from offset 0 without holes. Columns of the input named
     sequence_id or offset are replaced; an empty table stays empty.
     """
-    spark = pieces.sparkSession
-    ensure_checkpoint_dir(spark)
+    return _pack_numbered(_numbered(pieces.drop("sequence_id", "offset")), capacity)
+
+
+def _pack_numbered(numbered: DataFrame, capacity: int) -> DataFrame:
+    """``pack`` for pieces with a _task and a _place."""
+    ensure_checkpoint_dir(numbered.sparkSession)
     # Numbers must not change when a task runs again, so the numbered pieces are written once.
-    numbered = _numbered(pieces.drop("sequence_id", "offset")).checkpoint()
+    numbered = numbered.checkpoint()
     of_task = numbered.groupBy("_task", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in of_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = {n: tuple(np.array(x, np.int64) for x in zip(*r, strict=True)) for n, r in plan_packing(counts, capacity).runs.items()}
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = of_task.select("_task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_earlier"))
-    ranked = numbered.join(earlier, ["_task", "length"]).select(*(f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset")), (F.col("_earlier") + F.col("_place")).alias("_rank"))
+    ranked = numbered.join(earlier, ["_task", "length"]).select(*(f"`{c}`" for c in numbered.columns if c not in ("_task", "_place")), (F.col("_earlier") + F.col("_place")).alias("_rank"))
     schema = ranked.drop("_rank").withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
     column = ranked.columns.index("length")
 
@@ -200,7 +214,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     A null or empty text is a document of ``end_id`` alone. Documents that occur
     twice are packed twice.
     """
-    return pack(tokenized_pieces(docs, tokenizer, capacity, end_id, text, keep), capacity)
+    return _pack_numbered(tokenized_pieces(docs, tokenizer, capacity, end_id, text, keep).drop("sequence_id", "offset"), capacity)
 
 
 def run_packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

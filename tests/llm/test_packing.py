@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from cartwheel.llm.packing import pack_documents, plan_packing
+from cartwheel.llm.packing import pack_documents, plan_packing, tokenized_pieces
 from cartwheel.llm.tokens import load_tokenizer
 
 
@@ -66,3 +66,14 @@ def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert pack_documents(docs, path).collect() == []
+
+
+def test_pieces_are_numbered_where_they_are_made(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(k, "one two " * (k % 3)) for k in range(40)], "doc_id int, text string").repartition(3)
+    pieces = tokenized_pieces(docs, path, capacity=4, end_id=0)
+    assert pieces._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    seen = {}
+    for r in pieces.collect():
+        seen.setdefault((r["_task"], r["length"]), []).append(r["_place"])
+    assert len({task for task, _ in seen}) == 3 and all(own == list(range(len(own))) for own in seen.values())
