@@ -11,6 +11,10 @@ training is mixed with the spelling model. The more different words have followe
 it, the more weight has the spelling. With n the count of the preceding word, k the
 number of different words after it and m the count of both words together, a
 word's probability is (m + k * spelled) / (n + k).
+
+Most pairs of words are rare, so they take more room than the texts. Each block of
+texts sends its distinct pairs to shards as packed hashes, and gets the sums of
+all blocks back in the same order, without the hashes.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.llm import text as tx
 from cartwheel.llm.learning import in_fold
@@ -36,6 +42,10 @@ _STEPS = 32
 _RATE = 0.02
 #: Stands for the end of a text, also before the first word of the next.
 _END = np.uint64(0x632BE59BD9B4E019)
+#: Bytes of text whose pairs are summed up before they are sent.
+_BLOCK_BYTES = 12 << 20
+#: What follows a frequent word is counted in so many parts, so that no shard gets all of it.
+_PARTS = 32
 
 
 def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,8 +147,9 @@ def train_mixer(counts: np.ndarray, words: pa.Array, times: np.ndarray | None =
         for k, node, bit in _bits(spelled):
             slot = _slots(contexts, node)
             seen = np.stack([counts[:, j, slot[j]] for j in range(len(_ORDERS))], 1)
-            seen[bit, :, np.arange(len(bit))] = np.maximum(seen[bit, :, np.arange(len(bit))] - 1, 0)
-            inputs = np.concatenate([_odds(seen), np.ones((1, len(bit)), np.float32)])
+            seen[0] -= 1 - bit
+            seen[1] -= bit
+            inputs = np.concatenate([_odds(np.maximum(seen, 0)), np.ones((1, len(bit)), np.float32)])
             gate = model.gates(k, inputs)
             mix, final, step, share = model.mixed(gate, inputs)
             here = np.bincount(gate, weight, minlength=48)
@@ -146,10 +157,12 @@ def train_mixer(counts: np.ndarray, words: pa.Array, times: np.ndarray | None =
             # The mean error of a gate, times the root of the number of its bits.
             scale = weight / here[gate] * np.sqrt(np.bincount(gate, minlength=48))[gate]
             error = (bit - 1 / (1 + np.exp(-mix))) * scale
-            np.add.at(model.weights, gate, _RATE * (error * inputs).T)
-            error = (bit - 1 / (1 + np.exp(-final))) * scale
-            np.add.at(model.correction, (gate, step), 5 * _RATE * error * (1 - share))
-            np.add.at(model.correction, (gate, step + 1), 5 * _RATE * error * share)
+            for j, own in enumerate(inputs):
+                model.weights[:, j] += _RATE * np.bincount(gate, error * own, minlength=48)
+            error = 5 * _RATE * (bit - 1 / (1 + np.exp(-final))) * scale
+            place = gate * _STEPS + step
+            for at, part in ((place, 1 - share), (place + 1, share)):
+                model.correction += np.bincount(at, error * part, minlength=48 * _STEPS).reshape(48, _STEPS)
     return model, total
 
 
@@ -189,26 +202,91 @@ def _follow(words: tx.Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word and end of text: hashes of what stands before it, and of both together."""
     after = np.insert(words.hashes, words.first[1:], _END)
     before = np.r_[_END, after[:-1]][: len(after)]
-    return before.view(np.int64), tx.mix(before * np.uint64(0x9E3779B97F4A7C15) + after).view(np.int64)
+    return before, tx.mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For texts: distinct pairs of neighbours and how often they occur."""
-    for batch in batches:
-        for part in tx.slices(batch, 0, 2 * tx.SLICE_BYTES):
-            before, pair = _follow(tx.split(part.column(0), lower=True))
-            pair, one, n = np.unique(pair, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[one]), pa.array(pair), pa.array(n)], names=["before", "pair", "n"])
+@dataclass
+class Pairs:
+    """Pairs of neighbours in a block of texts, grouped by the first of the two.
+
+    groups: sorted hashes of first words; the first part of a frequent word has the
+    word's own hash. of: each token's group. keys: the distinct pairs, as the place
+    of their group and 40 bits of their hash. at: each token's key. parts: for each
+    frequent word of the block, the places of its groups. counts: tokens of each text.
+    """
+
+    groups: np.ndarray
+    of: np.ndarray
+    keys: np.ndarray
+    at: np.ndarray
+    parts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def find(cls, texts: pa.RecordBatch, column: int, frequent: np.ndarray) -> Pairs:
+        found = []
+        for part in tx.slices(texts, column):
+            words = tx.split(part.column(column), lower=True)
+            found.append((*_follow(words), words.counts + 1))
+        before, pair, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        here = frequent[np.isin(frequent, before)]
+        # Every part is asked for, as the sums of a word are those of all its parts.
+        every = cls._part(here[:, None], np.arange(_PARTS, dtype=np.uint64)).ravel()
+        group = np.where(np.isin(before, here), cls._part(before, pair % np.uint64(_PARTS)), before)
+        groups, of = np.unique(np.r_[group, every], return_inverse=True)
+        keys, at = np.unique(of.astype(np.uint64) << np.uint64(40) | np.r_[pair, np.zeros(len(every), np.uint64)] >> np.uint64(24), return_inverse=True)
+        return cls(groups, of[: len(pair)], keys, at[: len(pair)], of[len(pair) :].reshape(-1, _PARTS), counts)
+
+    @staticmethod
+    def _part(word: np.ndarray, part: np.ndarray) -> np.ndarray:
+        return np.where(part > 0, tx.mix(word + part * np.uint64(0x9E3779B97F4A7C15)), word)
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins and the last one ends in sorted hashes."""
+    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64))
+
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def _least(by_count: list[Row], common: int) -> int:
-    """The count from which on about ``common`` entries are common; ``by_count`` falls."""
-    have = 0
-    for r in by_count:
-        have += r["entries"]
-        if have > common or not r["n"]:
-            return max(1, r["n"] + 1)
-    return 1
+
+_REQUEST = "shard int, block bigint, groups binary, sizes binary, pairs binary, counts binary"
+_ANSWER = "shard int, block bigint, n binary, kinds binary, spelled binary, counts binary"
+
+
+def _rows(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.table([pa.array([r[k] for r in rows], kinds[kind]) for k, (_, kind) in enumerate(fields)], names=[name for name, _ in fields])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Sum up the pairs that all blocks sent to a shard, and answer each block in the order of its pairs.
+
+    Rows without a block tell the spelling scores of words, as ``counts``.
+    """
+    told, asked = asked.filter(asked["block"].is_null()), asked.filter(asked["block"].is_valid())
+    names, of = np.unique(_joined(asked["groups"], np.uint64), return_inverse=True)
+    sizes, counts = _joined(asked["sizes"], np.int32), _joined(asked["counts"], np.int32)
+    keys = np.zeros((len(counts), 8), np.uint8)
+    keys[:, :5] = _joined(asked["pairs"], np.uint8).reshape(-1, 5)
+    keys, at = np.unique(np.repeat(of.astype(np.uint64), sizes) << np.uint64(40) | keys.view(np.uint64).ravel(), return_inverse=True)
+    total = np.bincount(at, counts, minlength=len(keys))
+    group = (keys >> np.uint64(40)).astype(np.int64)
+    n, kinds = (np.bincount(group, x, minlength=len(names)).astype(np.int32)[of] for x in (total, total > 0))
+    words, scores = _joined(told["groups"], np.uint64), _joined(told["counts"], np.float32)
+    spelled = np.zeros(len(names) + 1, np.float32)
+    place = np.searchsorted(names, words)
+    met = np.r_[names, np.uint64(0)][place] == words
+    spelled[place[met]] = scores[met]
+    spelled, total = spelled[of], total.astype(np.int32)[at]
+    rows, low, first = [], 0, 0
+    for shard, block, groups, own in zip(*(asked[c].to_pylist() for c in ("shard", "block", "groups", "counts")), strict=True):
+        high, last = low + len(groups) // 8, first + len(own) // 4
+        rows.append((shard, block, *(x[low:high].tobytes() for x in (n, kinds, spelled)), total[first:last].tobytes()))
+        low, first = high, last
+    return _rows(rows, _ANSWER)
 
 
 def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +301,7 @@ def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, node, bit in _bits(spelled):
                 slot = _slots(contexts, node) + _SLOTS * bit
                 for k in range(len(_ORDERS)):
-                    np.add.at(counts[k], slot[k], times)
+                    counts[k] += np.bincount(slot[k], times, minlength=2 * _SLOTS)
     if counts.any():
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(_ORDERS), dtype=np.int32)), pa.array([c.astype(np.float32).tobytes() for c in counts])], names=["context", "counts"])
 
@@ -235,11 +313,6 @@ def _add_counts(parts: pa.Table) -> pa.Table:
     return pa.table({"context": parts["context"][:1], "counts": pa.array([total.astype(np.float32).tobytes()])})
 
 
-def _hashes(word: pa.Array) -> np.ndarray:
-    data, offsets = tx.utf8(word)
-    return tx.hash_ranges(data, offsets[:-1], offsets[1:], lower=True)
-
-
 def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str] | None = None, common: int = 1_000_000) -> DataFrame:
     """Score every whole text by what is counted in those with a true ``learn`` column.
 
@@ -249,110 +322,95 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", keep: list[str]
     unigram, log10) and score (log10 probability by the mixing model). A null text is
     an end alone.
 
-    About ``common`` words and as many pairs of neighbours, the most frequent, go to
-    every task; the others are joined.
+    What follows a word that occurs more than ``common`` times is counted in several tasks.
     The weights of the mix are learned from the words of all training texts.
     """
     spark = docs.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark)}/pairs-{uuid.uuid4().hex}"
-    results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in (*results, text)]
-    source = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("_text"), F.coalesce(F.col(f"`{learn}`"), F.lit(False)).alias("_learn"))
-    words = source.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    ends = source.where("_learn").count()
-    by_count = words.groupBy("n").agg(F.count("*").alias("entries")).orderBy(F.desc("n")).collect()
-    tokens = sum(r["n"] * r["entries"] for r in by_count) + ends
-    distinct = sum(r["entries"] for r in by_count if r["n"]) + (ends > 0)
-
-    size = max(1, sum(r["entries"] for r in by_count) // 1_000_000)
-    table = words.where("n > 0").coalesce(size).mapInArrow(_count_bits, "context int, counts binary")
-    found = table.groupBy("context").applyInArrow(_add_counts, "context int, counts binary").collect()
+    folder = f"{ensure_checkpoint_dir(spark)}/words-{uuid.uuid4().hex}"
+    results = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    names = StructType.fromDDL(results).names
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in (*names, text)]
+    source = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("_text"), F.coalesce(F.col(f"`{learn}`"), F.lit(False)).alias("_learn"), *(f"`{c}`" for c in kept))
+    source.select("_text", "_learn").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder)
+    words = spark.read.schema("word string, n bigint").parquet(folder)
+    size = source.agg(F.count_if("_learn").alias("learned"), F.sum(F.octet_length("_text")).alias("bytes")).first()
+    ends, shards = size["learned"], 1 + (size["bytes"] or 0) // _BLOCK_BYTES
+    found = words.agg(F.count("*").alias("entries"), F.count_if(F.col("n") > 0).alias("learned"), F.sum("n").alias("n")).first()
+    tokens = (found["n"] or 0) + ends
+    distinct = found["learned"] + (ends > 0)
+
+    table = words.where("n > 0").coalesce(max(1, found["entries"] // 1_000_000)).mapInArrow(_count_bits, "context int, counts binary")
     counts = np.zeros((2, len(_ORDERS), _SLOTS), np.float32)
-    for r in found:
+    for r in table.groupBy("context").applyInArrow(_add_counts, "context int, counts binary").collect():
         counts[:, r["context"]] = np.frombuffer(r["counts"], np.float32).reshape(2, _SLOTS)
     model = learn_mixer(counts, words.where("n > 0"))
     end_score = float(model.log10(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64), _TEXT_END)[0])
 
-    pairs = source.where("_learn").select("_text").mapInArrow(_count_pairs, "before bigint, pair bigint, n bigint")
-    pairs = pairs.repartition("before").groupBy("before", "pair").agg(F.sum("n").alias("n"))
-    pairs.withColumn("kinds", F.count("*").over(Window.partitionBy("before"))).write.parquet(folder)
-    pairs = spark.read.schema("before bigint, pair bigint, n bigint, kinds bigint").parquet(folder)
-    followers = pairs.groupBy("before").agg(F.first("kinds").alias("kinds"))
-    first = followers.where(F.col("before") == int(_END.view(np.int64))).first()
-    start = float(np.log10(first["kinds"] / (ends + first["kinds"]))) if first else 0.0
+    data, offsets = tx.utf8(words.where(F.col("n") > common).select("word").toArrow()["word"])
+    frequent = np.r_[tx.hash_ranges(data, offsets[:-1], offsets[1:], lower=True), np.full(int(ends > common), _END)]
 
-    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            data, offsets = tx.utf8(batch.column(0))
-            own = model.log10(data, offsets[:-1], offsets[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0)).view(np.int64)), batch.column(1), pa.array(own)], names=["hash", "n", "score"])
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in tx.slices(batch, 0, _BLOCK_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
+                block += 1
+
+    def unpack(block: pa.Table) -> pa.RecordBatch:
+        return pa.ipc.open_stream(block["texts"][0].as_buffer()).read_next_batch()
+
+    def ask(block: pa.Table) -> pa.Table:
+        texts = unpack(block)
+        own = Pairs.find(texts, 0, frequent)
+        learned = np.repeat(texts.column(1).to_numpy(zero_copy_only=False), own.counts)
+        seen = np.bincount(own.at[learned], minlength=len(own.keys)).astype(np.int32)
+        sizes = np.bincount((own.keys >> np.uint64(40)).astype(np.int64), minlength=len(own.groups)).astype(np.int32)
+        pairs = own.keys.view(np.uint8).reshape(-1, 8)[:, :5]
+        to = _by_shard(own.groups, shards)
+        first = np.r_[0, np.cumsum(sizes)][to]
+        rows = []
+        for k in np.flatnonzero(np.diff(to)).tolist():
+            group, pair = slice(to[k], to[k + 1]), slice(first[k], first[k + 1])
+            rows.append((k, block["block"][0].as_py(), *(x.tobytes() for x in (own.groups[group], sizes[group], pairs[pair], seen[pair]))))
+        return _rows(rows, _REQUEST)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0)).view(np.int64)), batch.column(1)], names=["hash", "n"])
-
-    # The share that the spelling model has after a word.
-    shared = lambda valued: valued.join(followers, F.col("hash") == F.col("before")).withColumn("share", F.log10(F.col("kinds") / (F.col("n") + F.col("kinds")))).drop("before", "kinds")
-    least = _least(by_count, common)
-    top = shared(words.where(F.col("n") >= least).mapInArrow(value, "hash bigint, n bigint, score double")).toArrow().sort_by("hash")
-    known, n, spelled, share = (top[c].to_numpy() for c in ("hash", "n", "score", "share"))
-    if not len(known):
-        known, n, spelled, share = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1), np.zeros(1)
-    base = np.log10(n + 1.0)
-
-    least_pair = _least(pairs.groupBy("n").agg(F.count("*").alias("entries")).orderBy(F.desc("n")).collect(), common)
-    odds = pairs.select("pair", "n", F.log10(F.col("n") / F.col("kinds")).alias("odds"))
-    top = odds.where(F.col("n") >= least_pair).select("pair", "odds").toArrow().sort_by("pair")
-    known_pairs, pair_odds = np.r_[top["pair"].to_numpy(), np.iinfo(np.int64).max], np.r_[top["odds"].to_numpy(), -np.inf].astype(np.float32)
-
-    def total(text: pa.Array) -> list:
-        own = tx.split(text, lower=True)
-        hashes = own.hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        there = (known[at] == hashes) & (n[at] > 0)
-        sums = lambda x, first: np.diff(np.r_[0.0, np.cumsum(x, dtype=np.float64)][first])
-        add = lambda x: sums(np.where(there, x[at], 0), own.first)
-        rare = np.flatnonzero(~there)
-        _, one, back = np.unique(hashes[rare], return_index=True, return_inverse=True)
-        word = spelled[at]
-        word[rare] = model.log10(own.data, own.starts[rare[one]], own.ends[rare[one]])[back]
-
-        word = np.insert(word, own.first[1:], end_score)
-        first = own.first + np.arange(len(own.first))
-        _, pair = _follow(own)
-        at_pair = np.searchsorted(known_pairs, pair)
-        met = known_pairs[at_pair] == pair
-        more = np.where(met, np.logaddexp(0, (pair_odds[at_pair] - word) * np.log(10)) / np.log(10), 0)
-        lists = lambda x, which, first: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(which)][first].astype(np.int32)), pa.array(x[which]))
-        return [
-            own.counts + 1,
-            np.round(add(np.ones(len(known)))).astype(np.int64),
-            add(base),
-            sums(word + more, first) + add(share) + start,
-            lists(hashes, ~there, own.first),
-            lists(pair, ~met, first),
-            lists(word.astype(np.float32), ~met, first),
-        ]
-
-    fields = "_tokens bigint, _known bigint, _base double, _score double, _rare array<bigint>, _pairs array<bigint>, _words array<float>"
-    scored = tx.annotate(docs, total, fields, text, kept).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    rest = scored.select("_row", F.explode("_rare").alias("hash")).join(shared(words.where(F.col("n").between(1, least - 1)).mapInArrow(hashed, "hash bigint, n bigint")), "hash")
-    rest = rest.select("_row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.col("share").alias("score"))
-    met = scored.select("_row", F.explode(F.arrays_zip("_pairs", "_words")).alias("p")).select("_row", F.col("p._pairs").alias("pair"), F.col("p._words").alias("word"))
-    gap = F.col("odds") - F.col("word")
-    met = met.join(odds.where(F.col("n") < least_pair), "pair").select(
-        "_row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.greatest(gap, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(gap)))).alias("score")
-    )
-    rest = rest.unionByName(met).groupBy("_row").agg(*(F.sum(c).alias(f"_{c}2") for c in ("known", "base", "score")))
-    either = lambda a: F.col(a) + F.coalesce(F.col(f"{a}2"), F.lit(0))
-    return scored.join(rest, "_row", "left").select(
-        *(f"`{c}`" for c in kept),
-        F.col("_tokens").alias("n_tokens"),
-        (either("_known") + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (either("_base") + float(np.log10(ends + 1)) - F.col("_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        either("_score").alias("score"),
-    )
+            data, offsets = tx.utf8(batch.column(0))
+            hashes = tx.hash_ranges(data, offsets[:-1], offsets[1:], lower=True)
+            order = np.argsort(hashes)
+            hashes, scores = hashes[order], model.log10(data, offsets[:-1], offsets[1:])[order].astype(np.float32)
+            to = _by_shard(hashes, shards)
+            yield from _rows([(k, None, hashes[to[k] : to[k + 1]].tobytes(), b"", b"", scores[to[k] : to[k + 1]].tobytes()) for k in np.flatnonzero(np.diff(to)).tolist()], _REQUEST).to_batches()
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = unpack(block)
+        own = Pairs.find(texts, 0, frequent)
+        answers = answers.sort_by("shard")
+        sums = [_joined(answers[c], kind).astype(float) for c, kind in (("n", np.int32), ("kinds", np.int32), ("spelled", np.float32))]
+        for x in sums:
+            x[own.parts] = x[own.parts].sum(axis=1, keepdims=True)
+        n, kinds, word = (x[own.of] for x in sums)
+        both = _joined(answers["counts"], np.int32)[own.at]
+        # Each word stands before the next token, an end before the next text.
+        last = np.cumsum(own.counts) - 1
+        times, word = np.r_[n[1:], 0], np.r_[word[1:], 0]
+        times[last], word[last] = ends, end_score
+        value = word + np.log10(np.where(kinds > 0, kinds / np.maximum(n + kinds, 1), 1))
+        met = np.flatnonzero(both)
+        value[met] += np.logaddexp(0, (np.log10(both[met] / kinds[met]) - word[met]) * np.log(10)) / np.log(10)
+        sums = [np.add.reduceat(x, last + 1 - own.counts) for x in ((times > 0).astype(np.int64), np.log10(times + 1), value)]
+        base = sums[1] - own.counts * np.log10(tokens + distinct + 1)
+        return pa.table([*texts.columns[2:], *map(pa.array, (own.counts, sums[0], np.full(len(last), tokens), base, sums[2]))], names=schema.names)
+
+    schema = StructType([*source.select(*(f"`{c}`" for c in kept)).schema.fields, *StructType.fromDDL(results).fields])
+    blocks = source.mapInArrow(pack, "block bigint, texts binary").groupBy("block")
+    asked = blocks.applyInArrow(ask, _REQUEST).unionByName(words.select("word").mapInArrow(spell, _REQUEST))
+    answers = asked.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def run_text_likelihood(spark: SparkSession, root: str) -> DataFrame:

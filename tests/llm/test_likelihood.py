@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.llm import likelihood
 from cartwheel.llm.likelihood import MixingModel, _ORDERS, _SLOTS, _odds, learn_mixer, run_text_likelihood, score_texts, train_mixer
 
 
@@ -79,6 +80,24 @@ def test_order_of_words_counts(spark):
     assert near[8] > near[9] + 5 and near[8] == pytest.approx(5 * math.log10(5 / 6) + 2 * math.log10(5 / 12), abs=0.3)
 
 
+def test_texts_are_shuffled_once_and_pairs_of_words_never_as_rows(spark):
+    docs = spark.createDataFrame([(1, "one two three", True), (2, "two three four", False)], "doc_id int, text string, learn boolean")
+    scored = score_texts(docs, "learn")
+    assert len(scored.collect()) == 2
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan and "Join" not in plan and "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("common", [1_000_000, 40])
+def test_scores_do_not_depend_on_blocks_and_shards(spark, sf_dir, monkeypatch, common):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).where("doc_id < 60").selectExpr("doc_id", "text", "doc_id % 3 > 0 AS learn")
+    whole = {r["doc_id"]: tuple(r) for r in score_texts(docs, "learn", keep=["doc_id"]).collect()}
+    monkeypatch.setattr(likelihood, "_BLOCK_BYTES", 10_000)
+    parts = {r["doc_id"]: tuple(r) for r in score_texts(docs, "learn", keep=["doc_id"], common=common).collect()}
+    assert len(whole) > 50 and whole.keys() == parts.keys()
+    assert all(parts[k] == pytest.approx(whole[k], rel=1e-4) for k in whole)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, learn boolean")
     assert score_texts(docs, "learn").collect() == []
